@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from threadline.operators.posts import collapse_copies
 
-EMPTY_LIST = F.array().cast("array<string>")
+def empty_list() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def named(col: str = "author") -> F.Column:
@@ -65,7 +66,7 @@ def author_histories(recent: DataFrame, authors: DataFrame | None = None) -> Dat
     if authors is None:
         return lists
     return authors.select("author").distinct().join(lists, "author", "left").select(
-        "author", F.coalesce("communities", EMPTY_LIST).alias("communities")
+        "author", F.coalesce("communities", empty_list()).alias("communities")
     )
 
 
@@ -80,7 +81,7 @@ def enrich_posts(posts: DataFrame, cache: DataFrame, column: str = "author_recen
     """
     entries = cache.select("author", F.col("communities").alias("_hist"))
     joined = posts.join(entries, "author", "left")
-    value = F.when(named(), F.coalesce(F.col("_hist"), EMPTY_LIST)).otherwise(EMPTY_LIST)
+    value = F.when(named(), F.coalesce(F.col("_hist"), empty_list())).otherwise(empty_list())
     return joined.withColumn(column, value).drop("_hist").select(*posts.columns, column)
 
 

@@ -176,6 +176,17 @@ class CrawlRun:
     def frontier(self, round_no: int) -> DataFrame:
         return self._table("frontier", COMMUNITIES, at=round_no).select("community")
 
+    def add_to_frontier(self, round_no: int, names: DataFrame) -> None:
+        """Store the round's frontier as its stored frontier plus ``names``.
+
+        The union is staged first, because the stored frontier is read
+        while it is being replaced; adding the same names twice is harmless.
+        """
+        staged = f"{self.dir}/staged-frontier/round={round_no}"
+        union = self.frontier(round_no).unionByName(names.select("community")).distinct()
+        union.write.mode("overwrite").parquet(staged)
+        self._write(self.spark.read.parquet(staged), "frontier", round_no)
+
     def write_round(self, round_no: int, pending: DataFrame, result: RoundResult) -> None:
         self._write(result.posts, "posts", round_no)
         self._write(result.fresh.select("author", "communities"), "cache", round_no)
@@ -255,16 +266,31 @@ def snowball_crawl(
         done = [0]
     round_no = max(done) + 1
     while max_rounds is None or round_no <= max_rounds:
-        state_visited = run.visited(before=round_no)
-        pending = pending_frontier(run.frontier(round_no), state_visited)
-        if pending.isEmpty():
+        if not run_stored_round(run, source, round_no, stop_when_idle=True):
             break
-        result = expand_round(source, pending, state_visited, run.cache(before=round_no))
-        run.write_round(round_no, pending, result)
         round_no += 1
     return run.posts()
 
 
+def run_stored_round(run: "CrawlRun", source: CrawlSource, round_no: int, stop_when_idle: bool = False) -> bool:
+    """Run round ``round_no`` from the stored state of earlier rounds.
+
+    Reads the round's stored frontier and the visited set and cache of
+    rounds before it, so a redone round sees exactly what its first
+    attempt saw.  With ``stop_when_idle``, an empty pending frontier
+    writes nothing and returns False.
+    """
+    state_visited = run.visited(before=round_no)
+    pending = materialize(
+        pending_frontier(run.frontier(round_no), state_visited), f"{run.dir}/pending/round={round_no}"
+    )
+    if stop_when_idle and pending.isEmpty():
+        return False
+    result = expand_round(source, pending, state_visited, run.cache(before=round_no))
+    run.write_round(round_no, pending, result)
+    return True
+
+
 def unpruned_crawl(
     submissions: DataFrame,
     seeds: DataFrame,

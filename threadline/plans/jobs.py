@@ -377,15 +377,15 @@ def run_crawl_outbound_links(spark, tables_dir):
 
 
 def run_seed_list_crawl(spark, tables_dir):
-    """Crawl from the newest frontier file, by the file precedence rule.
+    """Crawl from the newest usable frontier file, by the file precedence rule.
 
-    The newest file is tried first, the newest valid one is the fallback,
-    and there is no default list.  Records the source that supplied the
-    seeds and writes the final frontier back as a sorted array.
+    The newest valid file is tried first, the one before it is the
+    fallback, and there is no default list.  Records the source that
+    supplied the seeds and writes the final frontier back as a sorted array.
     """
     lists = _t(spark, tables_dir, "seed_lists")
-    list_id = params.newest_any_list_id(lists)
-    fallback = params.newest_list_id(lists)
+    list_id = params.newest_list_id(lists)
+    fallback = params.newest_list_id(lists, skip=1)
     run_dir = new_run_dir(spark, "seed-list")
     chosen = materialize(FF.choose_frontier(lists, list_id or "", fallback), f"{run_dir}/seed_source")
     seeds = chosen.select(F.explode("names").alias("community")).distinct()
