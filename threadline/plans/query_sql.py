@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL of job ``name``."""
     return resources.files("threadline.plans").joinpath("sql", f"{name}.sql").read_text()
 

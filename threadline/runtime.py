@@ -2,14 +2,14 @@
 
 Iterative and streaming jobs keep their state as Parquet tables under the
 folder that the session names in ``spark.checkpoint.dir``, so a lost
-executor never forces a recomputation from the start of the run.  When the
-setting is absent (a local test session), a private folder is created and
-registered in its place.
+executor never forces a recomputation from the start of the run.  That
+folder must be on storage every executor shares.  When the setting is
+absent, a folder inside the session's warehouse (``spark.sql.warehouse.dir``,
+shared storage on a cluster) is registered in its place.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="threadline-state-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/threadline-state"
         spark.conf.set(_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
