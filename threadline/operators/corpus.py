@@ -1,10 +1,16 @@
 """The post corpus: one row per (community, id), upserted round by round.
 
-The corpus is stored hash-bucketed by (community, id).  Merging a round
-reads only the buckets the round touches, collapses old and new copies of
-each post to the highest-scored one and rewrites just those buckets with
-dynamic partition overwrite.  Re-merging a round changes nothing, and the
-order in which rounds are merged does not change the result.
+The corpus is stored hash-bucketed by (community, id) under ``data/``.
+Merging a round reads only the buckets the round touches, collapses old
+and new copies of each post to the highest-scored one and rewrites just
+those buckets with dynamic partition overwrite.  Re-merging a round changes
+nothing, and the order in which rounds are merged does not change the
+result.
+
+Each bucket is merged by one task, so the bucket count sets the task size:
+pick it so that a bucket holds a few hundred megabytes of posts.  The count
+is fixed when the corpus is created and recorded under ``meta/``; later
+merges read it from there.
 """
 
 from __future__ import annotations
@@ -24,9 +30,14 @@ def round_from_shard(shard: F.Column) -> F.Column:
     return F.regexp_extract(shard, r"round=(\d+)", 1).cast("int")
 
 
-def collapse_corpus(rows: DataFrame) -> DataFrame:
-    """One row per (community, id): best copy, latest round seen."""
-    best = rows.groupBy("bucket", "community", "id").agg(
+def collapse_corpus(rows: DataFrame, buckets: int) -> DataFrame:
+    """One row per (community, id): best copy, latest round seen.
+
+    Rows are clustered by bucket before the aggregation, which that
+    clustering already satisfies, so each bucket ends in one task and is
+    written as one file.
+    """
+    best = rows.repartition(buckets, "bucket").groupBy("bucket", "community", "id").agg(
         F.max(best_copy_key(*_BODY)).alias("_best"), F.max("last_round").alias("last_round")
     )
     return best.select(
@@ -36,31 +47,60 @@ def collapse_corpus(rows: DataFrame) -> DataFrame:
     )
 
 
+#: Posts per bucket aimed at when a corpus is created (a few hundred MB).
+ROWS_PER_BUCKET = 250_000
+MIN_BUCKETS = 8
+
+
+def buckets_for_rows(n_rows: int) -> int:
+    """Bucket count for a new corpus expected to hold about ``n_rows`` posts."""
+    return max(MIN_BUCKETS, -(-n_rows // ROWS_PER_BUCKET))
+
+
+def corpus_buckets(spark, corpus_path: str) -> int | None:
+    """The bucket count recorded for a stored corpus (None if there is none)."""
+    try:
+        row = spark.read.parquet(f"{corpus_path.rstrip('/')}/meta").first()
+    except AnalysisException:
+        return None
+    return int(row["buckets"]) if row else None
+
+
 def merge_round(corpus_path: str, posts: DataFrame, round_no: int, buckets: int = 64) -> None:
-    """Upsert one round's posts into the corpus stored at ``corpus_path``."""
+    """Upsert one round's posts into the corpus stored at ``corpus_path``.
+
+    ``buckets`` applies only when the corpus is created; an existing corpus
+    keeps its recorded count.
+    """
     spark = posts.sparkSession
+    root = corpus_path.rstrip("/")
+    stored_buckets = corpus_buckets(spark, root)
+    if stored_buckets is None:
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{root}/meta")
+    else:
+        buckets = stored_buckets
     new = posts.where(F.col("id").isNotNull()).select(
         "community", "id", *_BODY, "score",
         F.lit(round_no).cast("int").alias("last_round"),
         F.pmod(F.xxhash64("community", "id"), F.lit(buckets)).cast("int").alias("bucket"),
     )
     try:
-        stored = spark.read.parquet(corpus_path)
+        stored = spark.read.parquet(f"{root}/data")
         touched = new.select("bucket").distinct()
         old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*new.columns)
-        merged = collapse_corpus(old.unionByName(new))
+        merged = collapse_corpus(old.unionByName(new), buckets)
     except AnalysisException:
-        merged = collapse_corpus(new)
-    staging = f"{corpus_path.rstrip('/')}_staging/round={round_no}"
+        merged = collapse_corpus(new, buckets)
+    staging = f"{root}/staging/round={round_no}"
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
-        .parquet(corpus_path)
+        .parquet(f"{root}/data")
     )
 
 
 def read_corpus(spark, corpus_path: str) -> DataFrame:
-    return spark.read.parquet(corpus_path).select(*CORPUS_COLUMNS)
+    return spark.read.parquet(f"{corpus_path.rstrip('/')}/data").select(*CORPUS_COLUMNS)

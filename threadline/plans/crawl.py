@@ -77,12 +77,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def top_posts_with_links(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
+    """Every community's top posts with their ``inner_urls``."""
+    return extract_links(top_posts(submissions, n_posts))
+
+
+def histories_of_posters(submissions: DataFrame, posts: DataFrame, n_submissions: int = 3) -> DataFrame:
+    """``author, communities`` for every named author of ``posts``."""
+    authors = distinct_authors(posts)
+    return author_histories(recent_submissions(submissions, authors, n_submissions), authors)
+
+
 def build_crawl_source(submissions: DataFrame, n_posts: int = 3, n_submissions: int = 3) -> CrawlSource:
     """The crawl's two top-n tables, as lazy frames."""
-    top = extract_links(top_posts(submissions, n_posts))
-    authors = distinct_authors(top)
-    histories = author_histories(recent_submissions(submissions, authors, n_submissions), authors)
-    return CrawlSource(top, histories)
+    top = top_posts_with_links(submissions, n_posts)
+    return CrawlSource(top, histories_of_posters(submissions, top, n_submissions))
 
 
 def prepare_crawl_source(
@@ -93,9 +102,8 @@ def prepare_crawl_source(
     posts_path, hist_path = f"{run_dir}/source/posts", f"{run_dir}/source/histories"
     if _exists(spark, hist_path):
         return CrawlSource(spark.read.parquet(posts_path), spark.read.parquet(hist_path))
-    lazy = build_crawl_source(submissions, n_posts, n_submissions)
-    posts = materialize(lazy.posts, posts_path)
-    histories = materialize(lazy.histories, hist_path)
+    posts = materialize(top_posts_with_links(submissions, n_posts), posts_path)
+    histories = materialize(histories_of_posters(submissions, posts, n_submissions), hist_path)
     return CrawlSource(posts, histories)
 
 

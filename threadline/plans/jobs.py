@@ -20,7 +20,7 @@ from threadline.operators import authors as A
 from threadline.operators import frontier as FR
 from threadline.operators import posts as P
 from threadline.operators import search as S
-from threadline.operators.corpus import merge_round, read_corpus, round_from_shard
+from threadline.operators.corpus import buckets_for_rows, merge_round, read_corpus, round_from_shard
 from threadline.plans import crawl as C
 from threadline.plans import params
 from threadline.runtime import materialize, new_run_dir
@@ -213,11 +213,16 @@ def run_merge_post_corpus(spark, tables_dir):
     """Upsert the shards' posts into a corpus, one round at a time, in round order."""
     run = new_run_dir(spark, "corpus")
     posts, _ = SH.ingest_to_tables(_t(spark, tables_dir, "post_lines"), f"{run}/posts", f"{run}/rejects")
-    posts = posts.withColumn("_round", round_from_shard(F.col("shard")))
-    rounds = sorted(r["_round"] for r in posts.select("_round").distinct().collect() if r["_round"] is not None)
+    # Stored by round, so that each merge reads only its own round's files.
+    posts.withColumn("_round", round_from_shard(F.col("shard"))).where(
+        F.col("_round").isNotNull()
+    ).write.mode("overwrite").partitionBy("_round").parquet(f"{run}/by_round")
+    by_round = spark.read.parquet(f"{run}/by_round")
+    rounds = sorted(r["_round"] for r in by_round.select("_round").distinct().collect())
     corpus = f"{run}/corpus"
+    buckets = buckets_for_rows(posts.count())
     for r in rounds:
-        merge_round(corpus, posts.where(F.col("_round") == r), r)
+        merge_round(corpus, by_round.where(F.col("_round") == r), r, buckets)
     if not rounds:
         return spark.createDataFrame([], "community string, id string, title string, author string, score bigint, url string, selftext string, last_round int")
     return read_corpus(spark, corpus)
