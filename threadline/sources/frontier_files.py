@@ -31,7 +31,7 @@ def seed_list_status(seed_lists: DataFrame) -> DataFrame:
     file is valid or empty.
     """
     v = first_value(F.col("body"))
-    elements = v.cast("array<variant>")
+    elements = F.try_variant_get(v, "$", "array<variant>")
     usable = (
         is_single_value(F.col("body"))
         & (value_kind(v) == "ARRAY")
