@@ -20,10 +20,22 @@ def plan(df):
 
 
 def test_top_posts_limit_each_community_before_the_shuffle(spark, tables):
-    text = plan(P.top_posts(read_table(spark, tables, "submissions"), 3))
+    text = plan(P.top_post_keys(read_table(spark, tables, "submissions"), 3))
     assert "WindowGroupLimit" in text
 
 
+def test_top_posts_look_up_bodies_without_shuffling_the_archive(spark, tables):
+    text = plan(P.top_posts(read_table(spark, tables, "submissions"), 3))
+    assert "BroadcastHashJoin" in text
+
+
+def test_recent_submissions_filter_authors_before_the_shuffle(spark, tables):
+    subs = read_table(spark, tables, "submissions")
+    authors = A.distinct_authors(P.top_posts(subs, 3))
+    text = plan(A.recent_submissions(subs, authors, 3))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
 def test_recent_submissions_limit_each_author(spark, tables):
     text = plan(A.recent_submissions(read_table(spark, tables, "submissions"), None, 3))
     assert "WindowGroupLimit" in text

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.operators.posts import collapse_copies
+from threadline.runtime import broadcast_if_small, settle
+
+#: Largest number of author names sent to every task to filter the archive
+#: before it is shuffled by author (about 50 MB of names).
+BROADCAST_AUTHOR_ROWS = 2_000_000
+
 
 def empty_list() -> F.Column:
     return F.array().cast("array<string>")
@@ -34,9 +40,11 @@ def recent_submissions(
 
     Copies sharing (community, id) collapse to the highest-scored copy
     first.  With ``authors`` given, the archive is semi-joined to them
-    before ranking, so only the authors asked for are ranked.  The
-    row-number filter becomes a group limit that trims a prolific author
-    to ``n_submissions`` rows per map task before the shuffle.
+    before ranking, so only the authors asked for are ranked; the names are
+    broadcast when their count is within :data:`BROADCAST_AUTHOR_ROWS`, so
+    that rows of other authors are dropped before the shuffle by author.
+    The row-number filter becomes a group limit that trims a prolific
+    author to ``n_submissions`` rows per map task before the shuffle.
     """
     base = collapse_copies(
         submissions.select("community", "id", "score", "author", "created_at"),
@@ -44,7 +52,8 @@ def recent_submissions(
         ["community", "id", "score", "author", "created_at"],
     ).where(named())
     if authors is not None:
-        base = base.join(authors.select("author").distinct(), "author", "left_semi")
+        wanted = broadcast_if_small(settle(authors.select("author").distinct()), BROADCAST_AUTHOR_ROWS)
+        base = base.join(wanted, "author", "left_semi")
     w = Window.partitionBy("author").orderBy(
         F.desc_nulls_last("created_at"), F.desc("id"), F.asc("community")
     )

@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline.functions.links import inner_urls
+from threadline.runtime import broadcast_if_small, settle
 from threadline.schemas import POST_FIELDS
 
 SUBMISSION_COLUMNS = POST_FIELDS + ["created_at"]
 
+#: Largest number of ranked keys sent to every task when their rows are
+#: looked up in the archive (a few narrow columns each, about 100 MB).
+#: Above it the lookup is a shuffle join.
+BROADCAST_KEY_ROWS = 1_000_000
+
 
 def project_posts(submissions: DataFrame) -> DataFrame:
     """The seven base post fields, every row kept."""
@@ -78,8 +84,12 @@ def attach_bodies(keys: DataFrame, submissions: DataFrame) -> DataFrame:
     """Whole submissions rows for ranked narrow keys (one copy per key).
 
     The join matches each key to its copies holding the best score; where
-    several copies share it, one whole copy is kept.
+    several copies share it, one whole copy is kept.  The keys are settled
+    and, when their count is within :data:`BROADCAST_KEY_ROWS`, broadcast,
+    so the archive is scanned in place and only the matching rows are
+    shuffled; past that bound both sides are shuffled on (community, id).
     """
+    keys = broadcast_if_small(settle(keys), BROADCAST_KEY_ROWS)
     extra = [c for c in keys.columns if c not in ("community", "id", "score")]
     k = keys.withColumnRenamed("score", "_best_score")
     copies = submissions.join(k, ["community", "id"]).where(

@@ -31,9 +31,11 @@ from threadline.operators.posts import collapse_copies
 DOC_COLUMNS = ["id", "title", "url", "community", "author", "score", "selftext"]
 RESULT_COLUMNS = ["id", "title", "url", "community", "author", "final_score"]
 
-#: Largest number of distinct query terms sent to every task instead of
+#: Largest number of (term set, term) pairs sent to every task instead of
 #: being shuffled with the postings.
 BROADCAST_TERMS_LIMIT = 200_000
+#: Largest number of distinct query terms written into the scan filter.
+PUSHDOWN_TERMS_LIMIT = 10_000
 
 
 @dataclass
@@ -89,20 +91,32 @@ def _distinct_query_terms(keyed: DataFrame) -> DataFrame:
 def match_scores(index: SearchIndex, term_sets: DataFrame) -> DataFrame:
     """``terms, id, relevance, score`` for every post matching a term set.
 
-    ``term_sets`` holds distinct ``terms`` arrays.  Query terms are joined
-    to the postings on ``term``; they are broadcast only after checking
-    that their number is below :data:`BROADCAST_TERMS_LIMIT`, otherwise
-    both sides are shuffled and adaptive execution splits skewed terms.
+    ``term_sets`` holds distinct ``terms`` arrays.  When the distinct query
+    terms number at most :data:`PUSHDOWN_TERMS_LIMIT`, they are passed to
+    the postings and term scans as a literal filter, which lets Parquet
+    skip the row groups of other terms (postings are stored sorted by
+    term).  The (term set, term) pairs are broadcast to the postings only
+    after checking that they number at most :data:`BROADCAST_TERMS_LIMIT`;
+    otherwise both sides are shuffled on ``term``.  The corpus statistics
+    are one row, read as two literals.
     """
     qt = _distinct_query_terms(term_sets)
-    weights = qt.join(index.terms, "term").crossJoin(F.broadcast(index.stats)).select(
-        "terms", "term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avgdl"
+    needed = qt.select("term").distinct()
+    postings, dfs = index.postings, index.terms
+    if needed.count() <= PUSHDOWN_TERMS_LIMIT:
+        wanted = [r["term"] for r in needed.collect()]
+        postings = postings.where(F.col("term").isin(wanted))
+        dfs = dfs.where(F.col("term").isin(wanted))
+    stats = index.stats.first()
+    n_docs = stats["n_docs"] if stats else 0
+    avgdl = stats["avgdl"] if stats else None
+    weights = qt.join(dfs, "term").select(
+        "terms", "term", idf(F.lit(n_docs).cast("double"), F.col("df")).alias("idf")
     )
-    n_terms = weights.select("term").distinct().count()
-    side = F.broadcast(weights) if n_terms <= BROADCAST_TERMS_LIMIT else weights
-    hits = index.postings.join(side, "term").select(
+    side = F.broadcast(weights) if qt.count() <= BROADCAST_TERMS_LIMIT else weights
+    hits = postings.join(side, "term").select(
         "terms", "id", "score",
-        term_weight(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl")).alias("w"),
+        term_weight(F.col("idf"), F.col("tf"), F.col("dl"), F.lit(avgdl).cast("double")).alias("w"),
     )
     return hits.groupBy("terms", "id").agg(
         F.sum("w").alias("relevance"), F.first("score").alias("score")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -49,3 +50,23 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared state folder.
+
+    Used for small intermediate tables that are both measured and joined,
+    so that measuring them does not compute them a second time.
+    """
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows.
+
+    Above the bound the frame is returned unchanged and the join shuffles
+    both sides.  ``df`` should be settled (see :func:`settle`), since it is
+    counted here and read again by the join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
