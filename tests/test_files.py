@@ -131,3 +131,25 @@ def test_author_cache_first_round_then_smallest_list_wins(spark):
     ).withColumn("logged_at", F.localtimestamp())
     got = {r["author"]: r["communities"] for r in AL.load_author_cache(log).collect()}
     assert got == {"ann": ["b"], "bob": []}
+
+
+def test_shard_lines_numbered_across_file_splits(spark, scratch):
+    """A file read as many splits is numbered in file order, from 1."""
+    import os
+
+    folder = f"{scratch}/shards/round=001"
+    os.makedirs(folder)
+    sizes = {"a": 3000, "b": 7, "c": 1}
+    for name, n in sizes.items():
+        with open(f"{folder}/{name}.jsonl", "w") as fh:
+            fh.writelines(f'{{"id": "{name}{i}"}}\n' for i in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = SH.read_post_shards(spark, f"{scratch}/shards").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == sum(sizes.values())
+    for r in rows:
+        name = r["shard"].rsplit("/", 1)[1][0]
+        assert r["line"] == f'{{"id": "{name}{r["line_no"]}"}}'

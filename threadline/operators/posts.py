@@ -121,16 +121,16 @@ def extract_links(posts: DataFrame) -> DataFrame:
 def repeated_post_ids(submissions: DataFrame) -> DataFrame:
     """Ids held more than once, with how their copies differ.
 
-    Repeated ids are found on the narrow id column first; only their rows
-    are then grouped as whole rows to count exact repeats.
+    Whole rows are counted first, so exact repeats combine on the map side
+    and the rows of one heavily copied post spread over the tasks by their
+    full value; the per-id summary then reads one row per distinct copy.
     """
-    repeated = submissions.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
-    rows = submissions.join(repeated.select("id"), "id", "left_semi")
-    whole = rows.groupBy(*SUBMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    return whole.groupBy("id").agg(
+    whole = submissions.groupBy(*SUBMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = whole.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count_distinct("score").cast("bigint").alias("scores"),
         F.count_distinct("community").cast("bigint").alias("communities"),
         F.max("score").alias("max_score"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("exact_repeats"),
     )
+    return per_id.where(F.col("copies") >= 2)

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import Window
+
 from threadline.functions.json_text import first_value, line_status
+from threadline.runtime import broadcast_if_small, settle
 from threadline.schemas import POSTS, POSTS_COLUMNS
 
 #: Reasons a shard line is dropped.
@@ -105,17 +108,33 @@ def write_posts_jsonl(posts: DataFrame, path: str, round_no: int) -> str:
     return out
 
 
+#: Largest number of file splits whose line offsets are broadcast.
+BROADCAST_SPLIT_ROWS = 1_000_000
+
+
 def read_post_shards(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the JSON Lines shards under ``path`` as ``shard, line_no, line``.
 
-    ``line_no`` numbers the lines of each file from 1 in file order.
+    ``line_no`` numbers the lines of each file from 1 in file order.  A
+    large file is read as several splits by several tasks; each line is
+    numbered inside its split, and each split's offset is the number of
+    lines in the earlier splits of the same file, taken from a table of
+    one row per split.  No file is ever gathered into one task.
     """
-    from pyspark.sql import Window
-
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("shard"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    w = Window.partitionBy("shard").orderBy("_pos")
-    return raw.select("shard", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("shard", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy("shard").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "shard", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    offsets = broadcast_if_small(settle(offsets), BROADCAST_SPLIT_ROWS)
+    numbered = raw.join(offsets, ["shard", "_start"])
+    line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    return numbered.select("shard", line_no.cast("bigint").alias("line_no"), "line")
