@@ -30,14 +30,19 @@ def round_from_shard(shard: F.Column) -> F.Column:
     return F.regexp_extract(shard, r"round=(\d+)", 1).cast("int")
 
 
-def collapse_corpus(rows: DataFrame, buckets: int) -> DataFrame:
+def collapse_corpus(rows: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row per (community, id): best copy, latest round seen.
 
-    Rows are clustered by bucket before the aggregation, which that
-    clustering already satisfies, so each bucket ends in one task and is
-    written as one file.
+    Without ``buckets`` the aggregation combines copies on the map side, so
+    a post with very many copies costs one row per task in the shuffle.
+    With ``buckets``, rows are clustered by bucket first, which the
+    aggregation then needs no other shuffle for, so each bucket ends in one
+    task and is written as one file; use it only on rows that hold few
+    copies per key.
     """
-    best = rows.repartition(buckets, "bucket").groupBy("bucket", "community", "id").agg(
+    if buckets is not None:
+        rows = rows.repartition(buckets, "bucket")
+    best = rows.groupBy("bucket", "community", "id").agg(
         F.max(best_copy_key(*_BODY)).alias("_best"), F.max("last_round").alias("last_round")
     )
     return best.select(
@@ -84,6 +89,9 @@ def merge_round(corpus_path: str, posts: DataFrame, round_no: int, buckets: int
         F.lit(round_no).cast("int").alias("last_round"),
         F.pmod(F.xxhash64("community", "id"), F.lit(buckets)).cast("int").alias("bucket"),
     )
+    # The round's own copies collapse first, so every key then has at most
+    # one stored and one new row when the buckets are merged.
+    new = collapse_corpus(new).select(*new.columns)
     try:
         stored = spark.read.parquet(f"{root}/data")
         touched = new.select("bucket").distinct()
