@@ -26,8 +26,8 @@ _BODY = ["title", "author", "url", "selftext"]
 
 
 def round_from_shard(shard: F.Column) -> F.Column:
-    """Round number encoded in a shard path ``round=NNN/...``."""
-    return F.regexp_extract(shard, r"round=(\d+)", 1).cast("int")
+    """Round number encoded in a shard path ``round=NNN/...`` (null if none)."""
+    return F.regexp_extract(shard, r"round=(\d+)", 1).try_cast("int")
 
 
 def collapse_corpus(rows: DataFrame, buckets: int | None = None) -> DataFrame:

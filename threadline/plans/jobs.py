@@ -19,6 +19,7 @@ from threadline.functions.ranking import DEFAULT_MODE
 from threadline.operators import authors as A
 from threadline.operators import frontier as FR
 from threadline.operators import posts as P
+from threadline.operators import quality as Q
 from threadline.operators import search as S
 from threadline.operators.corpus import buckets_for_rows, merge_round, read_corpus, round_from_shard
 from threadline.plans import crawl as C
@@ -119,6 +120,16 @@ def run_community_graph_edges(spark, tables_dir):
     return edges.groupBy("source", "target").agg(F.count(F.lit(1)).cast("bigint").alias("weight"))
 
 
+def run_community_name_variants(spark, tables_dir):
+    """Community names that differ only by case or surrounding spaces."""
+    return Q.community_name_variants(_t(spark, tables_dir, "submissions"))
+
+
+def run_unmatched_seeds(spark, tables_dir):
+    """Seeds of the feed that name no community, with likely spellings."""
+    return Q.unmatched_seeds(_t(spark, tables_dir, "seed_feed"), _t(spark, tables_dir, "submissions"))
+
+
 # -- crawl state ---------------------------------------------------------
 
 
@@ -209,6 +220,11 @@ def run_post_line_rejects(spark, tables_dir):
     return SH.post_line_rejects(_t(spark, tables_dir, "post_lines"))
 
 
+def run_shard_replay_report(spark, tables_dir):
+    """Per shard: round, lines, kept posts, rejected lines and replayed lines."""
+    return Q.shard_replay_report(_t(spark, tables_dir, "post_lines"))
+
+
 def run_merge_post_corpus(spark, tables_dir):
     """Upsert the shards' posts into a corpus, one round at a time, in round order."""
     run = new_run_dir(spark, "corpus")

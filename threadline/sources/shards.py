@@ -8,11 +8,9 @@ one JSON object (repeats included) and quarantines the rest with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
 from threadline.functions.json_text import first_value, line_status
 from threadline.runtime import broadcast_if_small, settle
 from threadline.schemas import POSTS, POSTS_COLUMNS
