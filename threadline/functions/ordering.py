@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadline.runtime import state_root
+from threadline.runtime import settle
 
 
 def with_line_numbers(df: DataFrame, *order_cols: str) -> DataFrame:
@@ -13,19 +13,16 @@ def with_line_numbers(df: DataFrame, *order_cols: str) -> DataFrame:
 
     A global window would pull every row into one partition.  Instead the
     rows are range-sorted, each row is tagged with its partition and its
-    position inside it, and the sorted frame is checkpointed so both
-    passes see the same partitions.  Per-partition row counts (one row per
+    position inside it, and the tagged frame is stored once so both passes
+    read the same tags.  Per-partition row counts (one row per
     partition) then give each partition's starting offset.
     """
-    state_root(df.sparkSession)
-    tagged = (
-        df.orderBy(*order_cols)
-        .select(
+    tagged = settle(
+        df.orderBy(*order_cols).select(
             "*",
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_pos"),
         )
-        .checkpoint()
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -46,11 +46,14 @@ from threadline.operators.authors import (
 )
 from threadline.operators.frontier import discover_communities, mark_visited, pending_frontier
 from threadline.operators.posts import extract_links, top_posts
-from threadline.runtime import materialize
+from threadline.runtime import broadcast_if_small, materialize, settle
 from threadline.schemas import AUTHOR_CACHE, COMMUNITIES, POSTS, POSTS_COLUMNS
 
 ROUNDED_POSTS_COLUMNS = ["round"] + POSTS_COLUMNS
 
+#: Largest number of community names broadcast to filter the archive.
+BROADCAST_NAME_ROWS = 2_000_000
+
 
 @dataclass
 class CrawlSource:
@@ -117,6 +120,24 @@ def expand_round(source: CrawlSource, pending: DataFrame, visited: DataFrame, ca
     return RoundResult(enriched, fresh, next_frontier)
 
 
+def scoped_source(
+    submissions: DataFrame, pending: DataFrame, cache: DataFrame, n_posts: int = 3, n_submissions: int = 3
+) -> CrawlSource:
+    """The two top-n tables of a single round, limited to what it needs.
+
+    Only the pending communities' submissions are ranked (the names are
+    broadcast when few enough, so the archive is filtered as it is read),
+    and histories are looked up only for authors missing from the cache.
+    The round's top posts are settled, so the archive is read for them
+    once.  ``pending`` should be settled.
+    """
+    names = broadcast_if_small(pending.select("community"), BROADCAST_NAME_ROWS)
+    top = settle(top_posts_with_links(submissions.join(names, "community", "left_semi"), n_posts))
+    new_authors = settle(uncached_authors(distinct_authors(top), cache))
+    fresh = author_histories(recent_submissions(submissions, new_authors, n_submissions), new_authors)
+    return CrawlSource(top, fresh)
+
+
 def crawl_round(
     submissions: DataFrame,
     frontier: DataFrame,
@@ -126,8 +147,8 @@ def crawl_round(
     n_submissions: int = 3,
 ) -> RoundResult:
     """One hop straight from the archive, without a stored run."""
-    source = build_crawl_source(submissions, n_posts, n_submissions)
-    pending = pending_frontier(frontier, visited)
+    pending = settle(pending_frontier(frontier, visited))
+    source = scoped_source(submissions, pending, cache, n_posts, n_submissions)
     return expand_round(source, pending, visited, cache)
 
 

@@ -354,8 +354,8 @@ def run_crawl_round(spark, tables_dir):
     round_no = params.latest_log_round(log) + 1
     frontier = current_frontier(spark, tables_dir)
     run = new_run_dir(spark, "round")
-    source = C.build_crawl_source(subs, N_POSTS, N_SUBMISSIONS)
     pending = materialize(FR.pending_frontier(frontier, visited), f"{run}/pending")
+    source = C.scoped_source(subs, pending, cache, N_POSTS, N_SUBMISSIONS)
     result = C.expand_round(source, pending, visited, cache)
     posts = materialize(result.posts, f"{run}/posts")
     SH.write_posts_jsonl(posts, f"{run}/shards", round_no)

@@ -53,13 +53,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once and checkpointed to the shared state folder.
+    """``df`` computed once and stored as a table in the shared state folder.
 
     Used for small intermediate tables that are both measured and joined,
-    so that measuring them does not compute them a second time.
+    so that measuring them does not compute them a second time.  The table
+    is written in one job and read back, so its lineage starts at the files.
     """
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, new_run_dir(df.sparkSession, "settled"))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
