@@ -133,7 +133,7 @@ def scoped_source(
     """
     names = broadcast_if_small(pending.select("community"), BROADCAST_NAME_ROWS)
     top = settle(top_posts_with_links(submissions.join(names, "community", "left_semi"), n_posts))
-    new_authors = settle(uncached_authors(distinct_authors(top), cache))
+    new_authors = uncached_authors(distinct_authors(top), cache)
     fresh = author_histories(recent_submissions(submissions, new_authors, n_submissions), new_authors)
     return CrawlSource(top, fresh)
 
