@@ -63,6 +63,10 @@ class CrawlSource:
     """Top posts of every community with ``inner_urls`` and ``rank``."""
     histories: DataFrame
     """``author, communities`` for every named author of those posts."""
+    n_posts: int = 3
+    """Posts kept per community, which bounds the authors of a round."""
+    n_submissions: int = 3
+    """Entries per history, which bounds the communities a round names."""
 
 
 @dataclass
@@ -94,7 +98,7 @@ def histories_of_posters(submissions: DataFrame, posts: DataFrame, n_submissions
 def build_crawl_source(submissions: DataFrame, n_posts: int = 3, n_submissions: int = 3) -> CrawlSource:
     """The crawl's two top-n tables, as lazy frames."""
     top = top_posts_with_links(submissions, n_posts)
-    return CrawlSource(top, histories_of_posters(submissions, top, n_submissions))
+    return CrawlSource(top, histories_of_posters(submissions, top, n_submissions), n_posts, n_submissions)
 
 
 def prepare_crawl_source(
@@ -104,19 +108,42 @@ def prepare_crawl_source(
     spark = submissions.sparkSession
     posts_path, hist_path = f"{run_dir}/source/posts", f"{run_dir}/source/histories"
     if _exists(spark, hist_path):
-        return CrawlSource(spark.read.parquet(posts_path), spark.read.parquet(hist_path))
+        return CrawlSource(spark.read.parquet(posts_path), spark.read.parquet(hist_path), n_posts, n_submissions)
     posts = materialize(top_posts_with_links(submissions, n_posts), posts_path)
     histories = materialize(histories_of_posters(submissions, posts, n_submissions), hist_path)
-    return CrawlSource(posts, histories)
+    return CrawlSource(posts, histories, n_posts, n_submissions)
 
 
-def expand_round(source: CrawlSource, pending: DataFrame, visited: DataFrame, cache: DataFrame) -> RoundResult:
-    """One hop from the pending communities, given the state before it."""
+def expand_round(
+    source: CrawlSource,
+    pending: DataFrame,
+    visited: DataFrame,
+    cache: DataFrame,
+    pending_count: int | None = None,
+) -> RoundResult:
+    """One hop from the pending communities, given the state before it.
+
+    With ``pending_count`` known, the round's authors number at most
+    ``n_posts`` per pending community and the communities its new
+    histories name at most ``n_submissions`` per author.  When those bounds
+    are small enough, the round's authors and names are broadcast to filter
+    the author cache and the visited set, which grow with the crawl, so
+    neither is shuffled in full every round.
+    """
     posts = source.posts.join(pending.select("community"), "community", "left_semi")
-    new_authors = uncached_authors(distinct_authors(posts), cache)
+    authors = distinct_authors(posts)
+    max_authors = None if pending_count is None else pending_count * source.n_posts
+    if max_authors is not None and max_authors <= BROADCAST_NAME_ROWS:
+        authors = F.broadcast(authors)
+        cache = cache.join(authors, "author", "left_semi")
+    new_authors = uncached_authors(authors, cache)
     fresh = source.histories.join(new_authors, "author", "left_semi")
     enriched = enrich_posts(posts, merge_author_cache(cache, fresh)).select(*POSTS_COLUMNS)
-    next_frontier = discover_communities(fresh, mark_visited(visited, pending))
+    seen = mark_visited(visited, pending)
+    if max_authors is not None and max_authors * source.n_submissions <= BROADCAST_NAME_ROWS:
+        named = fresh.select(F.explode("communities").alias("community")).distinct()
+        seen = seen.join(F.broadcast(named), "community", "left_semi")
+    next_frontier = discover_communities(fresh, seen)
     return RoundResult(enriched, fresh, next_frontier)
 
 
@@ -135,7 +162,7 @@ def scoped_source(
     top = settle(top_posts_with_links(submissions.join(names, "community", "left_semi"), n_posts))
     new_authors = uncached_authors(distinct_authors(top), cache)
     fresh = author_histories(recent_submissions(submissions, new_authors, n_submissions), new_authors)
-    return CrawlSource(top, fresh)
+    return CrawlSource(top, fresh, n_posts, n_submissions)
 
 
 def crawl_round(
@@ -149,7 +176,7 @@ def crawl_round(
     """One hop straight from the archive, without a stored run."""
     pending = settle(pending_frontier(frontier, visited))
     source = scoped_source(submissions, pending, cache, n_posts, n_submissions)
-    return expand_round(source, pending, visited, cache)
+    return expand_round(source, pending, visited, cache, pending.count())
 
 
 class CrawlRun:
@@ -313,9 +340,10 @@ def run_stored_round(run: "CrawlRun", source: CrawlSource, round_no: int, stop_w
     pending = materialize(
         pending_frontier(run.frontier(round_no), state_visited), f"{run.dir}/pending/round={round_no}"
     )
-    if stop_when_idle and pending.isEmpty():
+    pending_count = pending.count()
+    if stop_when_idle and pending_count == 0:
         return False
-    result = expand_round(source, pending, state_visited, run.cache(before=round_no))
+    result = expand_round(source, pending, state_visited, run.cache(before=round_no), pending_count)
     run.write_round(round_no, pending, result)
     return True
 
