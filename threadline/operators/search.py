@@ -1,6 +1,6 @@
 """Ranked search over posts: index, BM25 relevance, ranking modes, top-k.
 
-The index is three tables: ``postings(term, id, tf, dl, score)``,
+The index is three tables: ``postings(term, id, tf, dl, score, first_term)``,
 ``terms(term, df)`` and ``stats(n_docs, avgdl)``.  Postings carry the
 document's vote score so that the upvote and combined rankings need no
 join with the documents at query time.
@@ -57,23 +57,37 @@ def build_index(documents: DataFrame) -> SearchIndex:
     ``documents`` has one row per id.  Tokens are exploded and counted per
     (id, term); documents come out of their dedup hash-partitioned by id,
     so this count runs without another shuffle.  Documents without tokens
-    are left out.
+    are left out.  Each posting records whether its term is the document's
+    first term in sort order, so the term and corpus statistics are
+    computed from the postings alone, without tokenising the text again.
     """
     toks = documents.select(
         "id", "score", tokens(document_text(F.col("title"), F.col("selftext"))).alias("_toks")
     ).withColumn("dl", F.size("_toks").cast("bigint")).where(F.col("dl") > 0)
     postings = (
-        toks.select("id", "score", "dl", F.explode("_toks").alias("term"))
+        toks.select(
+            "id", "score", "dl", F.explode("_toks").alias("term"), F.array_min("_toks").alias("_lead")
+        )
         .groupBy("id", "term")
         .agg(
             F.count(F.lit(1)).alias("tf"),
             F.first("dl").alias("dl"),
             F.first("score").alias("score"),
+            F.first("_lead").alias("_lead"),
         )
-        .select("term", "id", "tf", "dl", "score")
+        .select("term", "id", "tf", "dl", "score", (F.col("term") == F.col("_lead")).alias("first_term"))
     )
+    return index_from_postings(postings, documents)
+
+
+def index_from_postings(postings: DataFrame, documents: DataFrame) -> SearchIndex:
+    """The index whose term and corpus statistics derive from ``postings``.
+
+    ``df`` counts the postings of a term; ``n_docs`` and ``avgdl`` read
+    the one posting per document flagged ``first_term``.
+    """
     terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    stats = toks.agg(
+    stats = postings.where("first_term").agg(
         F.count(F.lit(1)).alias("n_docs"), F.avg("dl").cast("double").alias("avgdl")
     )
     return SearchIndex(postings, terms, stats, documents)

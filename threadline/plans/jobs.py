@@ -262,12 +262,12 @@ def crawled_index(spark, tables_dir) -> S.SearchIndex:
 def _stored_index(spark, docs: DataFrame, label: str) -> S.SearchIndex:
     run = new_run_dir(spark, label)
     documents = materialize(docs, f"{run}/documents")
-    index = S.build_index(documents)
-    index.postings.repartitionByRange("term").sortWithinPartitions("term", "id").write.mode(
+    S.build_index(documents).postings.repartitionByRange("term").sortWithinPartitions("term", "id").write.mode(
         "overwrite"
     ).parquet(f"{run}/postings")
-    index.terms.orderBy("term").write.mode("overwrite").parquet(f"{run}/terms")
-    index.stats.write.mode("overwrite").parquet(f"{run}/stats")
+    derived = S.index_from_postings(spark.read.parquet(f"{run}/postings"), documents)
+    derived.terms.orderBy("term").write.mode("overwrite").parquet(f"{run}/terms")
+    derived.stats.write.mode("overwrite").parquet(f"{run}/stats")
     return S.SearchIndex(
         spark.read.parquet(f"{run}/postings"),
         spark.read.parquet(f"{run}/terms"),
