@@ -34,7 +34,10 @@ def distinct_authors(posts: DataFrame) -> DataFrame:
 
 
 def recent_submissions(
-    submissions: DataFrame, authors: DataFrame | None = None, n_submissions: int = 3
+    submissions: DataFrame,
+    authors: DataFrame | None = None,
+    n_submissions: int = 3,
+    max_authors: int | None = None,
 ) -> DataFrame:
     """``author, rank, community, id, created_at`` of each author's newest rows.
 
@@ -42,7 +45,9 @@ def recent_submissions(
     first.  With ``authors`` given, the archive is semi-joined to them
     before ranking, so only the authors asked for are ranked; the names are
     broadcast when their count is within :data:`BROADCAST_AUTHOR_ROWS`, so
-    that rows of other authors are dropped before the shuffle by author.
+    that rows of other authors are dropped before the shuffle by author; a
+    caller that knows a bound on the authors passes it as ``max_authors``
+    and, within the limit, the names are broadcast without a count.
     The row-number filter becomes a group limit that trims a prolific
     author to ``n_submissions`` rows per map task before the shuffle.
     """
@@ -52,7 +57,11 @@ def recent_submissions(
         ["community", "id", "score", "author", "created_at"],
     ).where(named())
     if authors is not None:
-        wanted = broadcast_if_small(settle(authors.select("author").distinct()), BROADCAST_AUTHOR_ROWS)
+        wanted = authors.select("author").distinct()
+        if max_authors is not None and max_authors <= BROADCAST_AUTHOR_ROWS:
+            wanted = F.broadcast(wanted)
+        else:
+            wanted = broadcast_if_small(settle(wanted), BROADCAST_AUTHOR_ROWS)
         base = base.join(wanted, "author", "left_semi")
     w = Window.partitionBy("author").orderBy(
         F.desc_nulls_last("created_at"), F.desc("id"), F.asc("community")

@@ -80,7 +80,7 @@ def top_post_keys(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= n_posts).select("community", "rank", "id", "score")
 
 
-def attach_bodies(keys: DataFrame, submissions: DataFrame) -> DataFrame:
+def attach_bodies(keys: DataFrame, submissions: DataFrame, max_keys: int | None = None) -> DataFrame:
     """Whole submissions rows for ranked narrow keys (one copy per key).
 
     The join matches each key to its copies holding the best score; where
@@ -88,8 +88,13 @@ def attach_bodies(keys: DataFrame, submissions: DataFrame) -> DataFrame:
     and, when their count is within :data:`BROADCAST_KEY_ROWS`, broadcast,
     so the archive is scanned in place and only the matching rows are
     shuffled; past that bound both sides are shuffled on (community, id).
+    A caller that knows a bound on the keys passes it as ``max_keys``; within
+    the limit the keys are then broadcast without being counted first.
     """
-    keys = broadcast_if_small(settle(keys), BROADCAST_KEY_ROWS)
+    if max_keys is not None and max_keys <= BROADCAST_KEY_ROWS:
+        keys = F.broadcast(keys)
+    else:
+        keys = broadcast_if_small(settle(keys), BROADCAST_KEY_ROWS)
     extra = [c for c in keys.columns if c not in ("community", "id", "score")]
     k = keys.withColumnRenamed("score", "_best_score")
     copies = submissions.join(k, ["community", "id"]).where(
@@ -104,9 +109,14 @@ def attach_bodies(keys: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def top_posts(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
-    """Each community's ``n_posts`` best posts, whole rows, with ``rank``."""
-    whole = attach_bodies(top_post_keys(submissions, n_posts), submissions)
+def top_posts(submissions: DataFrame, n_posts: int = 3, max_communities: int | None = None) -> DataFrame:
+    """Each community's ``n_posts`` best posts, whole rows, with ``rank``.
+
+    ``max_communities``, when known, bounds the communities in
+    ``submissions`` and so the number of kept posts.
+    """
+    bound = None if max_communities is None else max_communities * n_posts
+    whole = attach_bodies(top_post_keys(submissions, n_posts), submissions, bound)
     return whole.select(
         "community", F.col("rank").cast("int").alias("rank"), "id", "title", "author",
         "score", "url", "selftext", "created_at",

@@ -46,7 +46,7 @@ from threadline.operators.authors import (
 )
 from threadline.operators.frontier import discover_communities, mark_visited, pending_frontier
 from threadline.operators.posts import extract_links, top_posts
-from threadline.runtime import broadcast_if_small, materialize, settle
+from threadline.runtime import materialize, settle
 from threadline.schemas import AUTHOR_CACHE, COMMUNITIES, POSTS, POSTS_COLUMNS
 
 ROUNDED_POSTS_COLUMNS = ["round"] + POSTS_COLUMNS
@@ -84,9 +84,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def top_posts_with_links(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
+def top_posts_with_links(submissions: DataFrame, n_posts: int = 3, max_communities: int | None = None) -> DataFrame:
     """Every community's top posts with their ``inner_urls``."""
-    return extract_links(top_posts(submissions, n_posts))
+    return extract_links(top_posts(submissions, n_posts, max_communities))
 
 
 def histories_of_posters(submissions: DataFrame, posts: DataFrame, n_submissions: int = 3) -> DataFrame:
@@ -148,20 +148,34 @@ def expand_round(
 
 
 def scoped_source(
-    submissions: DataFrame, pending: DataFrame, cache: DataFrame, n_posts: int = 3, n_submissions: int = 3
+    submissions: DataFrame,
+    pending: DataFrame,
+    cache: DataFrame,
+    n_posts: int = 3,
+    n_submissions: int = 3,
+    pending_count: int | None = None,
 ) -> CrawlSource:
     """The two top-n tables of a single round, limited to what it needs.
 
     Only the pending communities' submissions are ranked (the names are
     broadcast when few enough, so the archive is filtered as it is read),
     and histories are looked up only for authors missing from the cache.
-    The round's top posts are settled, so the archive is read for them
-    once.  ``pending`` should be settled.
+    The round's top posts and fresh histories are settled, so the archive is
+    read for each once however many outputs the round writes.  With
+    ``pending_count`` known, the kept posts and their authors number at
+    most ``n_posts`` per pending community, which is the bound their
+    broadcasts are checked against.  ``pending`` should be settled.
     """
-    names = broadcast_if_small(pending.select("community"), BROADCAST_NAME_ROWS)
-    top = settle(top_posts_with_links(submissions.join(names, "community", "left_semi"), n_posts))
+    if pending_count is None:
+        pending_count = pending.count()
+    names = pending.select("community")
+    if pending_count <= BROADCAST_NAME_ROWS:
+        names = F.broadcast(names)
+    scoped = submissions.join(names, "community", "left_semi")
+    top = settle(top_posts_with_links(scoped, n_posts, pending_count))
     new_authors = uncached_authors(distinct_authors(top), cache)
-    fresh = author_histories(recent_submissions(submissions, new_authors, n_submissions), new_authors)
+    recent = recent_submissions(submissions, new_authors, n_submissions, pending_count * n_posts)
+    fresh = settle(author_histories(recent, new_authors))
     return CrawlSource(top, fresh, n_posts, n_submissions)
 
 
@@ -175,8 +189,9 @@ def crawl_round(
 ) -> RoundResult:
     """One hop straight from the archive, without a stored run."""
     pending = settle(pending_frontier(frontier, visited))
-    source = scoped_source(submissions, pending, cache, n_posts, n_submissions)
-    return expand_round(source, pending, visited, cache, pending.count())
+    pending_count = pending.count()
+    source = scoped_source(submissions, pending, cache, n_posts, n_submissions, pending_count)
+    return expand_round(source, pending, visited, cache, pending_count)
 
 
 class CrawlRun:

@@ -355,8 +355,9 @@ def run_crawl_round(spark, tables_dir):
     frontier = current_frontier(spark, tables_dir)
     run = new_run_dir(spark, "round")
     pending = materialize(FR.pending_frontier(frontier, visited), f"{run}/pending")
-    source = C.scoped_source(subs, pending, cache, N_POSTS, N_SUBMISSIONS)
-    result = C.expand_round(source, pending, visited, cache, pending.count())
+    pending_count = pending.count()
+    source = C.scoped_source(subs, pending, cache, N_POSTS, N_SUBMISSIONS, pending_count)
+    result = C.expand_round(source, pending, visited, cache, pending_count)
     posts = materialize(result.posts, f"{run}/posts")
     SH.write_posts_jsonl(posts, f"{run}/shards", round_no)
     AL.write_author_cache_log(result.fresh, f"{run}/author_log", round_no)
