@@ -377,6 +377,8 @@ def unpruned_crawl(
     round's history communities minus the round's own frontier, so
     communities and their posts can return; ``max_rounds`` is required.
     Each round's posts are appended under its own folder, repeats kept.
+    A round's authors number at most ``n_posts`` per frontier community;
+    within the broadcast limit they filter the stored histories in place.
     """
     spark = submissions.sparkSession
     run = CrawlRun(spark, run_dir)
@@ -384,10 +386,14 @@ def unpruned_crawl(
     run._write(seeds.select("community").distinct(), "frontier", 1)
     for round_no in range(1, max_rounds + 1):
         frontier = run.frontier(round_no)
-        if frontier.isEmpty():
+        frontier_count = frontier.count()
+        if frontier_count == 0:
             break
         posts = source.posts.join(frontier, "community", "left_semi")
-        histories = source.histories.join(distinct_authors(posts), "author", "left_semi")
+        authors = distinct_authors(posts)
+        if frontier_count * source.n_posts <= BROADCAST_NAME_ROWS:
+            authors = F.broadcast(authors)
+        histories = source.histories.join(authors, "author", "left_semi")
         enriched = enrich_posts(posts, histories).select(*POSTS_COLUMNS)
         found = histories.select(F.explode("communities").alias("community")).distinct()
         run._write(enriched, "posts", round_no)
