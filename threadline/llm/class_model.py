@@ -62,8 +62,12 @@ def _with_ends(bounds: np.ndarray, values: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, np.append(0, bounds[1:]), end)
 
 
-def bigram_counts(texts: DataFrame, known: np.ndarray) -> np.ndarray:
-    """Bigrams of ``known`` words, other words (the last but one place) and ends (the last)."""
+def word_classes(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each of the ``known`` words, of other words (last but one) and of ends (last), and the bigrams of classes.
+
+    The bigrams of words are counted over all texts.  There are at most
+    ``(VOCABULARY + 2) ** 2`` different ones, which one task clusters.
+    """
     size = len(known) + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +77,26 @@ def bigram_counts(texts: DataFrame, known: np.ndarray) -> np.ndarray:
             pair, n = np.unique(at[:-1] * size + at[1:], return_counts=True)
             yield pa.record_batch({"pair": pair, "n": n})
 
-    found = texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()  # at most (VOCABULARY + 2) ** 2
-    out = np.zeros(size * size)
-    out[found["pair"].to_numpy(np.int64)] = found["n"]
-    return out.reshape(size, size)
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bigrams = np.zeros(size * size)
+        for batch in batches:
+            bigrams[batch["pair"].to_numpy()] = batch["n"].to_numpy()
+        bigrams = bigrams.reshape(size, size)
+        member = exchange(bigrams)
+        yield pa.record_batch({"member": [member], "between": [_between(bigrams, member).ravel()]})
+
+    pairs = texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = pairs.repartition(1).mapInArrow(cluster, "member array<bigint>, between array<double>").first()
+    if found is None:  # no texts
+        return np.array([0, 1]), np.zeros((2, 2))
+    member = np.array(found["member"], np.int64)
+    return member, np.array(found["between"]).reshape(member[-1] + 1, -1)
+
+
+def _between(bigrams: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """Bigrams of classes from those of words."""
+    belongs = np.equal.outer(member, np.arange(member[-1] + 1)).astype(float)
+    return belongs.T @ bigrams @ belongs
 
 
 def _information(x: np.ndarray) -> np.ndarray:
@@ -86,11 +106,10 @@ def _information(x: np.ndarray) -> np.ndarray:
 def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """Class of each word; the last two places, other words and ends, keep classes of their own."""
     words = len(bigrams) - 2
-    classes = max(1, min(classes, words))
+    classes = min(classes, words)
     total = bigrams.sum(0)
-    member = np.append(np.argsort(np.argsort(-total[:words], kind="stable")) % classes, [classes, classes + 1])
-    between = np.zeros((classes + 2, classes + 2))
-    np.add.at(between, (member[:, None], member[None, :]), bigrams)
+    member = np.append(np.argsort(np.argsort(-total[:words], kind="stable")) % max(classes, 1), [classes, classes + 1])
+    between = _between(bigrams, member)
     size = np.bincount(member, total, classes + 2)
     own = np.arange(classes)
     for _ in range(sweeps):
@@ -160,11 +179,8 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
 
     sent = counts.filter(F.col("level") >= least(SENT)).orderBy("word").toPandas()  # at most SENT rows
     words, n, frequent = sent["word"].to_numpy(np.int64), sent["n"].to_numpy(np.int64), sent["level"].to_numpy(np.int64) >= least(VOCABULARY)
-    bigrams = bigram_counts(texts, words[frequent])
-    member = exchange(bigrams)
-    classes = int(member[-1]) + 1
-    between = np.zeros((classes, classes))
-    np.add.at(between, (member[:, None], member[None, :]), bigrams)
+    member, between = word_classes(texts, words[frequent])
+    classes = len(between)
     follows = (between.sum(0) + 1) / (between.sum() + classes)
     kinds = (between > 0).sum(1, keepdims=True) + 1  # Witten-Bell: the more classes follow, the more others may
     transition = np.log10((between + kinds * follows) / (between.sum(1, keepdims=True) + kinds))
