@@ -30,10 +30,12 @@ from pyspark.sql import functions as F
 
 from threadline.llm.components import components
 from threadline.llm.words import Words, hash_words, mix, sequences
-from threadline.runtime import settle
+from threadline.runtime import broadcast_if_small, settle
 
 SHINGLE, SIMILARITY = 5, 0.8
 TABLES, PICKS, LEADERS = 12, 3, 6
+#: Ids of compared documents that may be sent to every task, 8 bytes each, so that other texts stay where they are.
+SENT_IDS = 1_000_000
 _NONE = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -170,7 +172,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = settle(sketched.groupBy("same", "same2").agg(F.min("doc_id").alias("first")))
     texts = settle(sketched.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "size", "sketch").dropDuplicates(["doc_id"]))
     pairs = settle(_candidates(texts))
-    compared = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = broadcast_if_small(settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), SENT_IDS)
+    compared = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     roots = components(_verified(pairs, compared))
     copies = copies.join(roots.withColumnRenamed("node", "first"), "first", "left").select("same", "same2", F.coalesce("root", "first").alias("group_id"))
     grouped = sketched.join(copies, ["same", "same2"]).select("doc_id", "group_id")
