@@ -1,7 +1,7 @@
 """Encode texts into SentencePiece ids, and decode them, with a lattice made of joins.
 
-A text falls into pre-tokens: blanks and the characters up to the next blank.  Every
-distinct pre-token of the corpus is encoded once: its substrings, none longer than the
+A text falls into pre-tokens, such as words with the blank before them, whose borders no
+piece crosses.  Every distinct pre-token of the corpus is encoded once: its substrings, none longer than the
 longest piece, are exploded and joined to the table of pieces; the matches are the edges of
 its lattice, gathered per pre-token, and a fold over them in order of their ends keeps the
 best score of every prefix (Viterbi).  A second fold walks back from the end.
@@ -27,7 +27,6 @@ from threadline.llm.pieces import BLANK, Pieces
 from threadline.runtime import settle
 
 BLOCK_BYTES = 24 << 20
-_PRE_TOKENS = re.compile(" +[^ ]*")
 _EDGE = "struct<end:int,size:int,id:int,score:double>"
 
 
@@ -50,12 +49,11 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
     def extend(state, edge):
         """``best`` holds the best edge into each earlier end with the score up to there, ``last`` that of the current end."""
-        done = F.when(state["last"]["end"] < edge["end"], F.array_append(state["best"], state["last"])).otherwise(state["best"])
-        before = edge["end"] - edge["size"]
-        score = edge["score"] + F.when(before == 0, 0.0).otherwise(F.get(done, before - 1)["score"])
+        best, last, before = state["best"], state["last"], edge["end"] - edge["size"]
+        next_end = last["end"] < edge["end"]
+        score = edge["score"] + F.when(before == 0, 0.0).when(before == last["end"], last["score"]).otherwise(F.get(best, before - 1)["score"])
         new = F.struct(edge["end"].alias("end"), edge["size"].alias("size"), edge["id"].alias("id"), score.alias("score"))
-        better = (state["last"]["end"] < edge["end"]) | (score > state["last"]["score"])
-        return F.struct(done.alias("best"), F.when(better, new).otherwise(state["last"]).alias("last"))
+        return F.struct(F.when(next_end, F.array_append(best, last)).otherwise(best).alias("best"), F.when(next_end | (score > last["score"]), new).otherwise(last).alias("last"))
 
     first = F.get("edges", F.lit(0))
     path = F.aggregate(F.slice("edges", F.lit(2), F.size("edges")), F.struct(empty.alias("best"), first.alias("last")), extend, lambda s: F.reverse(F.array_append(s["best"], s["last"])))
@@ -70,7 +68,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    spaced = F.when(F.col("text") != "", F.regexp_extract_all(F.concat(F.lit(" "), F.col("text")), F.lit(" +[^ ]*"), F.lit(0)))
+    spaced = F.when(F.col("text") != "", F.regexp_extract_all(F.concat(F.lit(" "), F.col("text")), F.lit(pieces.pre_tokens), F.lit(0)))
     used = settle(dealt.select("block", F.explode(spaced).alias("word")).distinct())
     words = settle(encode_words(used.select("word").distinct(), pieces))
     byte_ids = pieces.byte_ids
@@ -87,8 +85,8 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def join(texts: pa.Table, known: pa.Table) -> pa.Table:
         spelled = {w: np.array(spell(w, i) if min(i) < 0 else i, np.int32) for w, i in zip(known["word"].to_pylist(), known["ids"].to_pylist())}
-        none = np.zeros(0, np.int32)
-        ids = [np.concatenate([none, *(spelled[w] for w in _PRE_TOKENS.findall(" " + x))]) if x else none for x in texts["text"].to_pylist()]
+        none, find = np.zeros(0, np.int32), re.compile(pieces.pre_tokens).findall
+        ids = [np.concatenate([none, *(spelled[w] for w in find(" " + x))]) if x else none for x in texts["text"].to_pylist()]
         ends = np.cumsum([0, *map(len, ids)])
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.LargeListArray.from_arrays(ends, np.concatenate([none, *ids])).cast(pa.list_(pa.int32()))})
 

@@ -1,7 +1,7 @@
 """Count the tokens of documents under a unigram piece model.
 
-A text falls into pre-tokens, each a run of blanks and the characters up to the next
-blank, which no piece crosses.  The distinct pre-tokens of a batch form a trie.  It is
+A text falls into pre-tokens, such as words with the blank before them, whose borders no
+piece crosses.  The distinct pre-tokens of a batch form a trie.  It is
 walked depth first, in sorted order, so that the best score of every prefix is computed
 once for all pre-tokens that share it; the count at a pre-token's last node is kept.
 
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 
 from threadline.llm.pieces import BLANK, Pieces
 
-_PRE_TOKENS = re.compile(r" +[^ ]*|[^ ]+")
 #: Characters of texts handled together, and pre-tokens remembered between them.
 GROUP_CHARS, REMEMBERED = 4_000_000, 500_000
 
@@ -63,10 +62,10 @@ class PreTokenCounter:
         return counts
 
 
-def _groups(texts: list[str | None]) -> Iterator[list[list[str]]]:
+def _groups(texts: list[str | None], pre_tokens: re.Pattern) -> Iterator[list[list[str]]]:
     group, size = [], 0
     for text in texts:
-        group.append(_PRE_TOKENS.findall(f" {text}".replace(BLANK, " ")) if text else [])
+        group.append(pre_tokens.findall(f" {text}".replace(BLANK, " ")) if text else [])
         size += len(text or "")
         if size > GROUP_CHARS:
             yield group
@@ -78,10 +77,10 @@ def count_tokens(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PreTokenCounter(pieces), {}
+        counter, pre_tokens, known = PreTokenCounter(pieces), re.compile(pieces.pre_tokens), {}
         for batch in batches:
             found = []
-            for group in _groups(batch["text"].to_pylist()):
+            for group in _groups(batch["text"].to_pylist(), pre_tokens):
                 if len(known) > REMEMBERED:
                     known = {}
                 known |= counter.count({x for words in group for x in words} - known.keys())
