@@ -145,7 +145,7 @@ class Identifier:
         n, words = len(column), hash_words(column, LETTERS)
         starts, sizes, unit, rows = _units(words)
         phrases = np.array([np.bincount(rows, p.phrases(words.data, starts, sizes)[unit], n) for p in self.parsers]).reshape(-1, n)
-        bits = phrases * np.array([[p.bits] for p in self.parsers])
+        bits = phrases * np.array([p.bits for p in self.parsers])[:, None]
         found = np.array([len(self.parsers) > 0 and x is not None and any(map(str.isalpha, x)) for x in column.to_pylist()], bool)
         if not found.any():
             return np.full(n, UNDETERMINED, object), np.zeros(n), np.zeros(n)

@@ -101,7 +101,8 @@ class Scorer:
             code = np.unique(rows[telling] << BITS | places[telling])
             part = total[at : at + 256]
             part += np.bincount(code >> BITS, self.weight[code & _BIAS - 1], len(part))
-        return 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-total))
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
