@@ -17,6 +17,7 @@ that stands for a blank in pieces comes back as a blank.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from threadline.llm.pieces import BLANK, Pieces
 from threadline.runtime import settle
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 _EDGE = "struct<end:int,size:int,id:int,score:double>"
 
 
@@ -70,42 +71,46 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     spaced = F.when(F.col("text") != "", F.regexp_extract_all(F.concat(F.lit(" "), F.col("text")), F.lit(pieces.pre_tokens), F.lit(0)))
     used = settle(dealt.select("block", F.explode(spaced).alias("word")).distinct())
-    words = settle(encode_words(used.select("word").distinct(), pieces))
-    byte_ids = pieces.byte_ids
+    # few bytes but much work: more tasks than their size suggests
+    distinct = used.select("word").distinct().repartition(4 * blocks, "word")
+    words = settle(encode_words(distinct, pieces))
+    lengths = {i: len(k) for k, i in pieces.ids.items()}
 
-    def spell(word: str, ids: list[int]) -> list[int]:
+    def spell(word: str, ids: list[int]) -> bytes:
         """Bytes in place of unknown characters."""
-        lengths, at, out = lengths_by_id, 0, []
+        at, out = 0, []
         for i in ids:
-            out += [i] if i >= 0 else [byte_ids[b] for b in word[at].encode()]
-            at += lengths[i] if i >= 0 else 1
-        return out
-
-    lengths_by_id = {i: len(k) for k, i in pieces.ids.items()}
+            out += [i] if i >= 0 else [pieces.byte_ids[b] for b in word[at].encode()]
+            at += lengths.get(i, 1)
+        return np.array(out, np.int32).tobytes()
 
     def join(texts: pa.Table, known: pa.Table) -> pa.Table:
-        spelled = {w: np.array(spell(w, i) if min(i) < 0 else i, np.int32) for w, i in zip(known["word"].to_pylist(), known["ids"].to_pylist())}
-        none, find = np.zeros(0, np.int32), re.compile(pieces.pre_tokens).findall
-        ids = [np.concatenate([none, *(spelled[w] for w in find(" " + x))]) if x else none for x in texts["text"].to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.LargeListArray.from_arrays(ends, np.concatenate([none, *ids])).cast(pa.list_(pa.int32()))})
+        find = re.compile(pieces.pre_tokens).findall
+        spelled = {}
+        for words, ids in zip(known["word"].chunks, known["ids"].chunks):
+            values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+            raw, ends = values.tobytes(), (4 * bounds).tolist()
+            names = words.to_pylist()
+            spelled |= {w: raw[i:j] for w, i, j in zip(names, ends, ends[1:])}
+            for k in np.unique(np.searchsorted(bounds, np.flatnonzero(values < 0), "right") - 1).tolist():
+                if 0 <= k < len(names):
+                    spelled[names[k]] = spell(names[k], values[bounds[k] : bounds[k + 1]].tolist())
+        found = [b"".join([spelled[w] for w in find(" " + x)]) if x else b"" for x in texts["text"].to_pylist()]
+        ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.int32))})
 
     dictionary = used.join(words, "word")
     return dealt.groupBy("block").cogroup(dictionary.groupBy("block")).applyInArrow(join, "doc_id bigint, ids array<int>")
 
 
-def decoder(pieces: Pieces):
-    """A function that turns ids back into text."""
-    spelled = {i: k.replace(BLANK, " ").encode() for k, i in pieces.ids.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-    return lambda ids: b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
-
-
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that the ids spell."""
 
-    def run(batches):
-        text = decoder(pieces)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = {i: k.replace(BLANK, " ").encode() for k, i in pieces.ids.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array([text(x or ()) for x in batch["ids"].to_pylist()], pa.string())})
+            values, ends = batch["ids"].values.to_numpy(), batch["ids"].offsets.tolist()
+            texts = [b"".join([spelled[x] for x in values[i:j].tolist()])[1:].decode("utf-8", "replace") for i, j in zip(ends, ends[1:])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
