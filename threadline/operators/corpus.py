@@ -15,10 +15,10 @@ merges read it from there.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadline.runtime import read_if_present
 from threadline.operators.posts import best_copy_key
 
 CORPUS_COLUMNS = ["community", "id", "title", "author", "score", "url", "selftext", "last_round"]
@@ -64,10 +64,8 @@ def buckets_for_rows(n_rows: int) -> int:
 
 def corpus_buckets(spark, corpus_path: str) -> int | None:
     """The bucket count recorded for a stored corpus (None if there is none)."""
-    try:
-        row = spark.read.parquet(f"{corpus_path.rstrip('/')}/meta").first()
-    except AnalysisException:
-        return None
+    meta = read_if_present(spark, f"{corpus_path.rstrip('/')}/meta")
+    row = meta.first() if meta is not None else None
     return int(row["buckets"]) if row else None
 
 
@@ -92,12 +90,12 @@ def merge_round(corpus_path: str, posts: DataFrame, round_no: int, buckets: int
     # The round's own copies collapse first, so every key then has at most
     # one stored and one new row when the buckets are merged.
     new = collapse_corpus(new).select(*new.columns)
-    try:
-        stored = spark.read.parquet(f"{root}/data")
+    stored = read_if_present(spark, f"{root}/data")
+    if stored is not None:
         touched = new.select("bucket").distinct()
         old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*new.columns)
         merged = collapse_corpus(old.unionByName(new), buckets)
-    except AnalysisException:
+    else:
         merged = collapse_corpus(new, buckets)
     staging = f"{root}/staging/round={round_no}"
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)

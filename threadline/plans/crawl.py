@@ -32,7 +32,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ from threadline.operators.authors import (
 )
 from threadline.operators.frontier import discover_communities, mark_visited, pending_frontier
 from threadline.operators.posts import extract_links, top_posts
-from threadline.runtime import materialize, settle
+from threadline.runtime import materialize, read_if_present, settle
 from threadline.schemas import AUTHOR_CACHE, COMMUNITIES, POSTS, POSTS_COLUMNS
 
 ROUNDED_POSTS_COLUMNS = ["round"] + POSTS_COLUMNS
@@ -77,11 +76,7 @@ class RoundResult:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return read_if_present(spark, path) is not None
 
 
 def top_posts_with_links(submissions: DataFrame, n_posts: int = 3, max_communities: int | None = None) -> DataFrame:
@@ -245,18 +240,17 @@ class CrawlRun:
         return self._table("cache", AUTHOR_CACHE, before=before).select("author", "communities")
 
     def frontier(self, round_no: int) -> DataFrame:
-        return self._table("frontier", COMMUNITIES, at=round_no).select("community")
+        """The names that earlier rounds discovered and those that arrived for this round."""
+        stored, arrived = (self._table(name, COMMUNITIES, at=round_no).select("community") for name in ("frontier", "arrivals"))
+        return stored.union(arrived).distinct()
 
     def add_to_frontier(self, round_no: int, names: DataFrame) -> None:
-        """Store the round's frontier as its stored frontier plus ``names``.
+        """Store ``names`` as arrived for the round, beside its stored frontier.
 
-        The union is staged first, because the stored frontier is read
-        while it is being replaced; adding the same names twice is harmless.
+        The discovered names are never rewritten, so a failed write loses
+        none of them; storing the same names again is harmless.
         """
-        staged = f"{self.dir}/staged-frontier/round={round_no}"
-        union = self.frontier(round_no).unionByName(names.select("community")).distinct()
-        union.write.mode("overwrite").parquet(staged)
-        self._write(self.spark.read.parquet(staged), "frontier", round_no)
+        self._write(names.select("community").distinct(), "arrivals", round_no)
 
     def write_round(self, round_no: int, pending: DataFrame, result: RoundResult) -> None:
         self._write(result.posts, "posts", round_no)

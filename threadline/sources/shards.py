@@ -117,14 +117,17 @@ def read_post_shards(spark: SparkSession, path: str) -> DataFrame:
     large file is read as several splits by several tasks; each line is
     numbered inside its split, and each split's offset is the number of
     lines in the earlier splits of the same file, taken from a table of
-    one row per split.  No file is ever gathered into one task.
+    one row per split.  No file is ever gathered into one task.  The lines
+    are stored with their split once, as a second scan could cut the files
+    into other splits.
     """
-    raw = spark.read.text(path).select(
+    tagged = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("shard"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    raw = settle(tagged)
     splits = raw.groupBy("shard", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadline.operators import search as S
 from threadline.plans import crawl as C
 from threadline.plans import jobs as J
-from threadline.runtime import new_run_dir, table_path
+from threadline.runtime import new_run_dir, read_if_present, table_path
 from threadline.schemas import AUTHOR_LOG, POST_LINES, POSTS_COLUMNS, SEARCH_REQUESTS, SEED_FEED, TABLE_SCHEMAS, VISITED_LINES
 from threadline.sources import shards as SH
 from threadline.sources import visited_log as VL
@@ -35,10 +35,8 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
 
 
 def _read_batches(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = read_if_present(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*columns)
 
 
 # -- shard lines -> post corpus ------------------------------------------
@@ -172,9 +170,11 @@ def start_seed_expansion(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marker = f"{run.dir}/batches/batch={batch_id}"
-        try:
-            round_no = spark.read.parquet(marker).first()["round"]
-        except Exception:
+        stored = read_if_present(spark, marker)
+        recorded = stored.first() if stored is not None else None
+        if recorded:
+            round_no = recorded["round"]
+        else:
             round_no = max(run.completed_rounds()) + 1
             spark.createDataFrame([(round_no,)], "round int").write.mode("overwrite").parquet(marker)
         run.add_to_frontier(round_no, batch.select("community").distinct())
