@@ -100,7 +100,9 @@ def attach_bodies(keys: DataFrame, submissions: DataFrame, max_keys: int | None
     copies = submissions.join(k, ["community", "id"]).where(
         F.col("score").eqNullSafe(F.col("_best_score"))
     )
-    rest = [c for c in SUBMISSION_COLUMNS if c not in ("community", "id", "score")]
+    # Author and time decide ties first, as they do for author histories, so
+    # that both see the same copy of a post.
+    rest = ["author", "created_at", "title", "url", "selftext"]
     one = copies.groupBy("community", "id", *extra).agg(
         F.max(best_copy_key(*rest)).alias("_best")
     )
