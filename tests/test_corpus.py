@@ -1,6 +1,11 @@
-"""Merging crawl rounds into the bucketed post corpus."""
+"""Merging crawl rounds into the post corpus."""
 
-from threadline.operators.corpus import merge_round, read_corpus
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from threadline.operators.corpus import compact, merge_round, read_corpus
 
 SCHEMA = "community string, id string, title string, author string, url string, selftext string, score bigint"
 
@@ -22,8 +27,8 @@ def test_merge_keeps_best_copy_and_latest_round(spark, scratch):
     first = round_rows(spark, [("c", "p1", 5), ("c", "p2", None), ("d", "p1", 3), ("c", None, 9)])
     second = round_rows(spark, [("c", "p1", 7), ("c", "p2", 1), ("e", "p9", None)] + [("f", "hot", 4)] * 50)
     path = f"{scratch}/corpus"
-    merge_round(path, first, 1, buckets=4)
-    merge_round(path, second, 2, buckets=4)
+    merge_round(path, first, 1)
+    merge_round(path, second, 2)
     expected = [
         ("c", "p1", 7, 2, "title 7"),
         ("c", "p2", 1, 2, "title 1"),
@@ -32,7 +37,7 @@ def test_merge_keeps_best_copy_and_latest_round(spark, scratch):
         ("f", "hot", 4, 2, "title 4"),
     ]
     assert corpus_rows(spark, path) == expected
-    merge_round(path, second, 2, buckets=4)
+    merge_round(path, second, 2)
     assert corpus_rows(spark, path) == expected
 
 
@@ -49,11 +54,33 @@ def test_merge_order_does_not_matter(spark, scratch):
     assert got == [("c", "p1", 5, 2), ("c", "p2", 8, 2), ("c", "p3", 1, 2)]
 
 
-def test_bucket_count_is_fixed_at_creation(spark, scratch):
+def files_in(path):
+    return {p.name: p.read_bytes() for p in Path(path).glob("*.parquet")}
+
+
+def test_merging_leaves_stored_files_untouched(spark, scratch):
     path = f"{scratch}/corpus"
     keys = [f"p{i}" for i in range(20)]
-    merge_round(path, round_rows(spark, [("c", k, 1) for k in keys]), 1, buckets=4)
-    merge_round(path, round_rows(spark, [("c", k, 2) for k in keys]), 2, buckets=16)
+    merge_round(path, round_rows(spark, [("c", k, 1) for k in keys]), 1)
+    before = files_in(path)
+    merge_round(path, round_rows(spark, [("c", k, 2) for k in keys]), 2)
+    assert before.items() < files_in(path).items()
     assert corpus_rows(spark, path) == sorted(("c", k, 2, 2, "title 2") for k in keys)
-    buckets = {r[0] for r in spark.read.parquet(f"{path}/data").select("bucket").distinct().collect()}
-    assert buckets <= set(range(4))
+
+
+def test_a_failed_merge_loses_nothing(spark, scratch):
+    path = f"{scratch}/corpus"
+    merge_round(path, round_rows(spark, [("c", "p1", 5)]), 1)
+    broken = round_rows(spark, [("c", "p1", 9), ("c", "p2", 1)]).withColumn("title", F.raise_error(F.lit("no title")).cast("string"))
+    with pytest.raises(Exception, match="no title"):
+        merge_round(path, broken, 2)
+    assert corpus_rows(spark, path) == [("c", "p1", 5, 1, "title 5")]
+
+
+def test_compacting_keeps_the_corpus_and_drops_old_copies(spark, scratch):
+    path, small = f"{scratch}/corpus", f"{scratch}/compacted"
+    for n in (1, 2, 3):
+        merge_round(path, round_rows(spark, [("c", "p1", n), ("c", f"q{n}", n)]), n)
+    compact(spark, path, small)
+    assert corpus_rows(spark, small) == corpus_rows(spark, path)
+    assert spark.read.parquet(small).count() == 4

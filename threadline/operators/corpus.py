@@ -1,16 +1,13 @@
 """The post corpus: one row per (community, id), upserted round by round.
 
-The corpus is stored hash-bucketed by (community, id) under ``data/``.
-Merging a round reads only the buckets the round touches, collapses old
-and new copies of each post to the highest-scored one and rewrites just
-those buckets with dynamic partition overwrite.  Re-merging a round changes
-nothing, and the order in which rounds are merged does not change the
-result.
-
-Each bucket is merged by one task, so the bucket count sets the task size:
-pick it so that a bucket holds a few hundred megabytes of posts.  The count
-is fixed when the corpus is created and recorded under ``meta/``; later
-merges read it from there.
+The corpus is stored as an append-only table of collapsed rounds.  Merging
+a round adds files and never touches those already there, so it costs as
+much as the round is large, and a failed merge loses nothing.  Reading
+collapses the copies of each post to the highest-scored one, so merging a
+round again, or in another order, does not change the corpus.
+
+:func:`compact` writes the corpus to a new folder with one row per post;
+point readers and later merges there once it has returned.
 """
 
 from __future__ import annotations
@@ -18,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadline.runtime import read_if_present
 from threadline.operators.posts import best_copy_key
 
 CORPUS_COLUMNS = ["community", "id", "title", "author", "score", "url", "selftext", "last_round"]
@@ -30,83 +26,30 @@ def round_from_shard(shard: F.Column) -> F.Column:
     return F.regexp_extract(shard, r"round=(\d+)", 1).try_cast("int")
 
 
-def collapse_corpus(rows: DataFrame, buckets: int | None = None) -> DataFrame:
-    """One row per (community, id): best copy, latest round seen.
-
-    Without ``buckets`` the aggregation combines copies on the map side, so
-    a post with very many copies costs one row per task in the shuffle.
-    With ``buckets``, rows are clustered by bucket first, which the
-    aggregation then needs no other shuffle for, so each bucket ends in one
-    task and is written as one file; use it only on rows that hold few
-    copies per key.
-    """
-    if buckets is not None:
-        rows = rows.repartition(buckets, "bucket")
-    best = rows.groupBy("bucket", "community", "id").agg(
-        F.max(best_copy_key(*_BODY)).alias("_best"), F.max("last_round").alias("last_round")
+def collapse_corpus(rows: DataFrame) -> DataFrame:
+    """One row per (community, id): best copy, latest round seen."""
+    best = rows.groupBy("community", "id").agg(
+        F.max(best_copy_key(*_BODY)).alias("_best"), F.max("last_round").cast("int").alias("last_round")
     )
     return best.select(
-        "community", "id", *[F.col(f"_best.{c}").alias(c) for c in _BODY[:2]],
-        F.col("_best.score").alias("score"), *[F.col(f"_best.{c}").alias(c) for c in _BODY[2:]],
-        "last_round", "bucket",
-    )
-
-
-#: Posts per bucket aimed at when a corpus is created (a few hundred MB).
-ROWS_PER_BUCKET = 250_000
-MIN_BUCKETS = 8
-
+        "community", "id", *[F.col(f"_best.{c}").alias(c) for c in ["score"] + _BODY], "last_round"
+    ).select(*CORPUS_COLUMNS)
 
-def buckets_for_rows(n_rows: int) -> int:
-    """Bucket count for a new corpus expected to hold about ``n_rows`` posts."""
-    return max(MIN_BUCKETS, -(-n_rows // ROWS_PER_BUCKET))
 
+def merge_rounds(corpus_path: str, posts: DataFrame) -> None:
+    """Upsert posts of one or more rounds, named by ``last_round``; posts without an id are left out."""
+    collapse_corpus(posts.where(F.col("id").isNotNull())).write.mode("append").parquet(corpus_path)
 
-def corpus_buckets(spark, corpus_path: str) -> int | None:
-    """The bucket count recorded for a stored corpus (None if there is none)."""
-    meta = read_if_present(spark, f"{corpus_path.rstrip('/')}/meta")
-    row = meta.first() if meta is not None else None
-    return int(row["buckets"]) if row else None
 
+def merge_round(corpus_path: str, posts: DataFrame, round_no: int) -> None:
+    """Upsert one round's posts into the corpus stored at ``corpus_path``."""
+    merge_rounds(corpus_path, posts.withColumn("last_round", F.lit(round_no)))
 
-def merge_round(corpus_path: str, posts: DataFrame, round_no: int, buckets: int = 64) -> None:
-    """Upsert one round's posts into the corpus stored at ``corpus_path``.
 
-    ``buckets`` applies only when the corpus is created; an existing corpus
-    keeps its recorded count.
-    """
-    spark = posts.sparkSession
-    root = corpus_path.rstrip("/")
-    stored_buckets = corpus_buckets(spark, root)
-    if stored_buckets is None:
-        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{root}/meta")
-    else:
-        buckets = stored_buckets
-    new = posts.where(F.col("id").isNotNull()).select(
-        "community", "id", *_BODY, "score",
-        F.lit(round_no).cast("int").alias("last_round"),
-        F.pmod(F.xxhash64("community", "id"), F.lit(buckets)).cast("int").alias("bucket"),
-    )
-    # The round's own copies collapse first, so every key then has at most
-    # one stored and one new row when the buckets are merged.
-    new = collapse_corpus(new).select(*new.columns)
-    stored = read_if_present(spark, f"{root}/data")
-    if stored is not None:
-        touched = new.select("bucket").distinct()
-        old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*new.columns)
-        merged = collapse_corpus(old.unionByName(new), buckets)
-    else:
-        merged = collapse_corpus(new, buckets)
-    staging = f"{root}/staging/round={round_no}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{root}/data")
-    )
+def read_corpus(spark, corpus_path: str) -> DataFrame:
+    return collapse_corpus(spark.read.parquet(corpus_path))
 
 
-def read_corpus(spark, corpus_path: str) -> DataFrame:
-    return spark.read.parquet(f"{corpus_path.rstrip('/')}/data").select(*CORPUS_COLUMNS)
+def compact(spark, corpus_path: str, new_path: str) -> None:
+    """Write the corpus to ``new_path``, which must not exist yet."""
+    read_corpus(spark, corpus_path).write.mode("error").parquet(new_path)
