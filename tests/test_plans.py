@@ -6,6 +6,7 @@ import pytest
 
 from threadline.operators import authors as A
 from threadline.operators import posts as P
+from threadline.operators import search as S
 from threadline.plans import jobs
 from threadline.sources.tables import read_table
 
@@ -34,6 +35,19 @@ def test_recent_submissions_filter_authors_before_the_shuffle(spark, tables):
     authors = A.distinct_authors(P.top_posts(subs, 3))
     text = plan(A.recent_submissions(subs, authors, 3))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    # A plan prints its inputs last: the archive is filtered below its first shuffle.
+    assert text.rindex("LeftSemi") > text.rindex("Exchange hashpartitioning(community")
+
+
+def test_top_post_authors_do_not_read_texts(spark, tables):
+    text = plan(jobs.run_distinct_authors(spark, tables))
+    assert "author" in text and "selftext" not in text and "title" not in text
+
+
+def test_index_counts_tokens_with_a_hash_aggregate(spark, tables):
+    text = plan(S.build_index(S.index_documents(read_table(spark, tables, "submissions"))).postings)
+    assert "SortAggregate" not in text.split("Generate")[0]
+    assert text.count("regexp_extract_all") == 1
 
 
 def test_recent_submissions_limit_each_author(spark, tables):

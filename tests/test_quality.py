@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.small_tables import post_lines_frame, submission, submissions_frame
 from threadline.operators import quality as Q
+from threadline.operators.authors import related_communities
 from threadline.schemas import SEED_FEED
 from threadline.sources.shards import ingest_post_shards
 from threadline.sources.tables import read_table
@@ -52,3 +53,15 @@ def test_shard_replay_report_agrees_with_ingestion(spark):
     assert report[0] == lines.count()
     assert report[1] == ingest_post_shards(lines).count()
     assert report[2] == lines.count() - distinct_texts
+
+
+def test_author_activity_counts_copies_once(spark):
+    rows = [("alpha", "p1", "ann", 1), ("alpha", "p1", "ann", 5), ("alpha", "p2", "ann", 1), ("beta", "p3", "ann", 1), ("beta", "p4", "bob", 1), ("alpha", "p5", "bob", 1), ("alpha", "p6", "", 1), ("alpha", "p7", None, 1)]
+    found = Q.author_activity_profile(submissions_frame(spark, [submission(*r) for r in rows])).orderBy("author").collect()
+    assert [tuple(r) for r in found] == [("ann", 3, 2, "alpha", 2 / 3), ("bob", 2, 2, "alpha", 0.5)]
+
+
+def test_related_communities_share_authors(spark):
+    recent = spark.createDataFrame([("ann", "a"), ("ann", "b"), ("ann", "b"), ("bob", "a"), ("bob", "b"), ("cy", "a"), ("cy", "c"), ("dee", "d")], "author string, community string")
+    found = related_communities(recent, k=1).orderBy("community").collect()
+    assert [tuple(r) for r in found] == [("a", 1, "b", 2), ("b", 1, "a", 2), ("c", 1, "a", 1)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadline.operators.posts import collapse_copies
+from threadline.operators.posts import BROADCAST_KEY_ROWS, collapse_copies
 from threadline.runtime import broadcast_if_small, settle
 
 #: Largest number of author names sent to every task to filter the archive
@@ -42,26 +42,28 @@ def recent_submissions(
     """``author, rank, community, id, created_at`` of each author's newest rows.
 
     Copies sharing (community, id) collapse to the highest-scored copy
-    first.  With ``authors`` given, the archive is semi-joined to them
-    before ranking, so only the authors asked for are ranked; the names are
-    broadcast when their count is within :data:`BROADCAST_AUTHOR_ROWS`, so
-    that rows of other authors are dropped before the shuffle by author; a
+    first.  With ``authors`` given, only posts that have a copy by one of
+    them are collapsed; all copies of such a post are, since the highest-scored
+    one may name somebody else.  The names and the posts are broadcast when
+    they number at most :data:`BROADCAST_AUTHOR_ROWS` and
+    :data:`BROADCAST_KEY_ROWS`, so that other rows are dropped at the scan; a
     caller that knows a bound on the authors passes it as ``max_authors``
     and, within the limit, the names are broadcast without a count.
     The row-number filter becomes a group limit that trims a prolific
     author to ``n_submissions`` rows per map task before the shuffle.
     """
-    base = collapse_copies(
-        submissions.select("community", "id", "score", "author", "created_at"),
-        ["community", "id"],
-        ["community", "id", "score", "author", "created_at"],
-    ).where(named())
+    columns = ["community", "id", "score", "author", "created_at"]
+    copies = submissions.select(*columns)
     if authors is not None:
-        wanted = authors.select("author").distinct()
+        wanted = settle(authors.select("author").distinct())
         if max_authors is not None and max_authors <= BROADCAST_AUTHOR_ROWS:
             wanted = F.broadcast(wanted)
         else:
-            wanted = broadcast_if_small(settle(wanted), BROADCAST_AUTHOR_ROWS)
+            wanted = broadcast_if_small(wanted, BROADCAST_AUTHOR_ROWS)
+        theirs = submissions.join(wanted, "author", "left_semi").select("community", "id").distinct()
+        copies = copies.join(broadcast_if_small(settle(theirs), BROADCAST_KEY_ROWS), ["community", "id"], "left_semi")
+    base = collapse_copies(copies, ["community", "id"], columns).where(named())
+    if authors is not None:
         base = base.join(wanted, "author", "left_semi")
     w = Window.partitionBy("author").orderBy(
         F.desc_nulls_last("created_at"), F.desc("id"), F.asc("community")
@@ -108,3 +110,21 @@ def merge_author_cache(cache: DataFrame, fresh: DataFrame) -> DataFrame:
     entries = cache.select("author", "communities")
     new = fresh.select("author", "communities").join(entries.select("author"), "author", "left_anti")
     return entries.unionByName(new)
+
+
+def related_communities(recent: DataFrame, k: int = 10) -> DataFrame:
+    """``community, position, related, authors``: the ``k`` communities sharing most authors with each.
+
+    ``recent`` is already limited per author, so an author adds few pairs.
+    Equal counts go by name.
+    """
+    histories = recent.groupBy("author").agg(F.collect_set("community").alias("_all"))
+    pairs = histories.select("_all", F.explode("_all").alias("community")).select(
+        "community", F.explode("_all").alias("related")
+    )
+    shared = pairs.where(F.col("community") != F.col("related")).groupBy("community", "related").agg(
+        F.count(F.lit(1)).alias("authors")
+    )
+    w = Window.partitionBy("community").orderBy(F.desc("authors"), F.asc("related"))
+    ranked = shared.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return ranked.select("community", "position", "related", "authors")

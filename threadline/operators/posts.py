@@ -80,8 +80,13 @@ def top_post_keys(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= n_posts).select("community", "rank", "id", "score")
 
 
-def attach_bodies(keys: DataFrame, submissions: DataFrame, max_keys: int | None = None) -> DataFrame:
-    """Whole submissions rows for ranked narrow keys (one copy per key).
+def attach_bodies(
+    keys: DataFrame,
+    submissions: DataFrame,
+    max_keys: int | None = None,
+    columns: tuple[str, ...] = ("title", "url", "selftext"),
+) -> DataFrame:
+    """Author, time and ``columns`` of ranked narrow keys (one copy per key).
 
     The join matches each key to its copies holding the best score; where
     several copies share it, one whole copy is kept.  The keys are settled
@@ -102,7 +107,7 @@ def attach_bodies(keys: DataFrame, submissions: DataFrame, max_keys: int | None
     )
     # Author and time decide ties first, as they do for author histories, so
     # that both see the same copy of a post.
-    rest = ["author", "created_at", "title", "url", "selftext"]
+    rest = ["author", "created_at", *columns]
     one = copies.groupBy("community", "id", *extra).agg(
         F.max(best_copy_key(*rest)).alias("_best")
     )
@@ -125,6 +130,12 @@ def top_posts(submissions: DataFrame, n_posts: int = 3, max_communities: int | N
     )
 
 
+def top_post_authors(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
+    """``community, id, author, score`` of the top posts, without reading their texts."""
+    found = attach_bodies(top_post_keys(submissions, n_posts), submissions, columns=())
+    return found.select("community", "id", "author", "score")
+
+
 def extract_links(posts: DataFrame) -> DataFrame:
     """Adds ``inner_urls``: the http(s) targets of inline Markdown links."""
     return posts.withColumn("inner_urls", inner_urls(F.col("selftext")))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadline.operators.authors import named
 from threadline.operators.corpus import round_from_shard
 from threadline.sources.shards import parse_post_lines
 
@@ -87,3 +88,22 @@ def shard_replay_report(post_lines: DataFrame) -> DataFrame:
         (F.col("lines") - F.col("kept")).cast("bigint").alias("rejected"),
         (F.col("lines") - F.col("_texts")).cast("bigint").alias("replayed"),
     )
+
+
+def author_activity_profile(submissions: DataFrame) -> DataFrame:
+    """Per author: posts, communities, and the share of their top community.
+
+    Automated accounts stand out by many posts in few communities.  Copies of
+    a post count once; equal top communities go by name.
+    """
+    posts = submissions.where(named()).select("author", "community", "id").distinct()
+    per_community = posts.groupBy("author", "community").agg(F.count(F.lit(1)).alias("n"))
+    found = per_community.groupBy("author").agg(
+        F.sum("n").alias("submissions"),
+        F.count(F.lit(1)).alias("communities"),
+        F.min(F.struct((-F.col("n")).alias("less"), "community")).alias("top"),
+    )
+    return found.select(
+        "author", "submissions", "communities", F.col("top.community").alias("top_community"),
+        (-F.col("top.less") / F.col("submissions")).alias("top_share"),
+    )

@@ -51,6 +51,16 @@ def index_documents(posts: DataFrame) -> DataFrame:
     return collapse_copies(posts.where(F.col("id").isNotNull()).select(*DOC_COLUMNS), ["id"], DOC_COLUMNS)
 
 
+def _document_tokens() -> F.Column:
+    return tokens(document_text(F.col("title"), F.col("selftext")))
+
+
+def corpus_stats(documents: DataFrame) -> DataFrame:
+    """``n_docs`` and ``avgdl`` of the documents that have tokens."""
+    lengths = documents.select(F.nullif(F.size(_document_tokens()), F.lit(0)).alias("dl"))
+    return lengths.agg(F.count("dl").alias("n_docs"), F.avg("dl").alias("avgdl"))
+
+
 def build_index(documents: DataFrame) -> SearchIndex:
     """Postings, document frequencies and corpus statistics.
 
@@ -61,21 +71,23 @@ def build_index(documents: DataFrame) -> SearchIndex:
     first term in sort order, so the term and corpus statistics are
     computed from the postings alone, without tokenising the text again.
     """
-    toks = documents.select(
-        "id", "score", tokens(document_text(F.col("title"), F.col("selftext"))).alias("_toks")
-    ).withColumn("dl", F.size("_toks").cast("bigint")).where(F.col("dl") > 0)
+    toks = documents.select("id", "score", _document_tokens().alias("_toks"))
+    # explode_outer: a plain explode adds a filter on the tokens, which computes them twice.
     postings = (
         toks.select(
-            "id", "score", "dl", F.explode("_toks").alias("term"), F.array_min("_toks").alias("_lead")
+            "id", "score", F.size("_toks").cast("bigint").alias("dl"),
+            F.array_min("_toks").alias("_lead"), F.explode_outer("_toks").alias("term"),
         )
+        .where(F.col("term").isNotNull())
+        .withColumn("first_term", F.col("term") == F.col("_lead"))
         .groupBy("id", "term")
         .agg(
             F.count(F.lit(1)).alias("tf"),
             F.first("dl").alias("dl"),
             F.first("score").alias("score"),
-            F.first("_lead").alias("_lead"),
+            F.first("first_term").alias("first_term"),
         )
-        .select("term", "id", "tf", "dl", "score", (F.col("term") == F.col("_lead")).alias("first_term"))
+        .select("term", "id", "tf", "dl", "score", "first_term")
     )
     return index_from_postings(postings, documents)
 
@@ -144,16 +156,18 @@ def bm25_scores(index: SearchIndex, requests: DataFrame) -> DataFrame:
     return keyed.select("query_id", "terms").join(matches, "terms").select("query_id", "id", "relevance")
 
 
-def ranked_matches(index: SearchIndex, query: str, mode: str) -> DataFrame:
-    """Every post matching ``query`` with its final score in ``mode``."""
+def ranked_matches(index: SearchIndex, query: str, mode: str, k: int | None = None) -> DataFrame:
+    """Posts matching ``query`` with their final score in ``mode``: all, or the ``k`` best."""
     spark = index.postings.sparkSession
     req = query_terms(spark.createDataFrame([(query,)], "query_text string")).where(F.size("terms") > 0)
     matches = match_scores(index, req.select("terms"))
     scored = matches.select(
         "id", final_score(F.lit(mode), F.col("relevance"), F.col("score")).alias("final_score")
     )
+    if k is not None:
+        scored = F.broadcast(scored.orderBy(_rounded().desc_nulls_last(), F.asc("id")).limit(k))
     docs = index.documents.select("id", "title", "url", "community", "author")
-    return scored.join(docs, "id").select(*RESULT_COLUMNS)
+    return docs.join(scored, "id").select(*RESULT_COLUMNS)
 
 
 def _rounded(col: str = "final_score") -> F.Column:

@@ -21,7 +21,7 @@ from threadline.operators import frontier as FR
 from threadline.operators import posts as P
 from threadline.operators import quality as Q
 from threadline.operators import search as S
-from threadline.operators.corpus import buckets_for_rows, merge_round, read_corpus, round_from_shard
+from threadline.operators.corpus import merge_rounds, read_corpus, round_from_shard
 from threadline.plans import crawl as C
 from threadline.plans import params
 from threadline.runtime import materialize, new_run_dir
@@ -92,7 +92,7 @@ def run_repeated_post_ids(spark, tables_dir):
 
 
 def run_distinct_authors(spark, tables_dir):
-    return A.distinct_authors(P.top_posts(_t(spark, tables_dir, "submissions"), N_POSTS))
+    return _top_post_authors(_t(spark, tables_dir, "submissions"))
 
 
 def run_recent_submissions(spark, tables_dir):
@@ -100,7 +100,7 @@ def run_recent_submissions(spark, tables_dir):
 
 
 def _top_post_authors(submissions: DataFrame) -> DataFrame:
-    return A.distinct_authors(P.top_posts(submissions, N_POSTS))
+    return A.distinct_authors(P.top_post_authors(submissions, N_POSTS))
 
 
 def run_author_histories(spark, tables_dir):
@@ -112,7 +112,7 @@ def run_author_histories(spark, tables_dir):
 def run_community_graph_edges(spark, tables_dir):
     """Community -> community edges through the authors of top posts."""
     subs = _t(spark, tables_dir, "submissions")
-    top = P.top_posts(subs, N_POSTS).where(A.named()).select("community", "author").distinct()
+    top = P.top_post_authors(subs, N_POSTS).where(A.named()).select("community", "author").distinct()
     recent = A.recent_submissions(subs, top.select("author").distinct(), N_SUBMISSIONS)
     edges = top.withColumnRenamed("community", "source").join(
         recent.select("author", F.col("community").alias("target")), "author"
@@ -130,6 +130,17 @@ def run_unmatched_seeds(spark, tables_dir):
     return Q.unmatched_seeds(_t(spark, tables_dir, "seed_feed"), _t(spark, tables_dir, "submissions"))
 
 
+def run_author_activity_profile(spark, tables_dir):
+    """How much each author posts, and how much of it in one community."""
+    return Q.author_activity_profile(_t(spark, tables_dir, "submissions"))
+
+
+def run_related_communities(spark, tables_dir):
+    """The communities that share most recent authors with each community."""
+    recent = A.recent_submissions(_t(spark, tables_dir, "submissions"), None, N_SUBMISSIONS)
+    return A.related_communities(recent)
+
+
 # -- crawl state ---------------------------------------------------------
 
 
@@ -168,7 +179,7 @@ def run_uncached_authors(spark, tables_dir):
 def run_enrich_posts(spark, tables_dir):
     subs = _t(spark, tables_dir, "submissions")
     cache = AL.load_author_cache(_t(spark, tables_dir, "author_log"))
-    posts = P.top_posts(subs, N_POSTS).select("community", "id", "author", "score")
+    posts = P.top_post_authors(subs, N_POSTS)
     return A.enrich_posts(posts, cache)
 
 
@@ -226,22 +237,12 @@ def run_shard_replay_report(spark, tables_dir):
 
 
 def run_merge_post_corpus(spark, tables_dir):
-    """Upsert the shards' posts into a corpus, one round at a time, in round order."""
+    """Upsert the posts of all landed rounds into a corpus."""
     run = new_run_dir(spark, "corpus")
     posts, _ = SH.ingest_to_tables(_t(spark, tables_dir, "post_lines"), f"{run}/posts", f"{run}/rejects")
-    # Stored by round, so that each merge reads only its own round's files.
-    posts.withColumn("_round", round_from_shard(F.col("shard"))).where(
-        F.col("_round").isNotNull()
-    ).write.mode("overwrite").partitionBy("_round").parquet(f"{run}/by_round")
-    by_round = spark.read.parquet(f"{run}/by_round")
-    rounds = sorted(r["_round"] for r in by_round.select("_round").distinct().collect())
-    corpus = f"{run}/corpus"
-    buckets = buckets_for_rows(posts.count())
-    for r in rounds:
-        merge_round(corpus, by_round.where(F.col("_round") == r), r, buckets)
-    if not rounds:
-        return spark.createDataFrame([], "community string, id string, title string, author string, score bigint, url string, selftext string, last_round int")
-    return read_corpus(spark, corpus)
+    rounds = posts.withColumn("last_round", round_from_shard(F.col("shard")))
+    merge_rounds(f"{run}/corpus", rounds.where(F.col("last_round").isNotNull()))
+    return read_corpus(spark, f"{run}/corpus")
 
 
 # -- search --------------------------------------------------------------
@@ -262,7 +263,7 @@ def crawled_index(spark, tables_dir) -> S.SearchIndex:
 def _stored_index(spark, docs: DataFrame, label: str) -> S.SearchIndex:
     run = new_run_dir(spark, label)
     documents = materialize(docs, f"{run}/documents")
-    S.build_index(documents).postings.repartitionByRange("term").sortWithinPartitions("term", "id").write.mode(
+    S.build_index(documents).postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id").write.mode(
         "overwrite"
     ).parquet(f"{run}/postings")
     derived = S.index_from_postings(spark.read.parquet(f"{run}/postings"), documents)
@@ -285,16 +286,16 @@ def run_index_terms(spark, tables_dir):
 
 
 def run_index_stats(spark, tables_dir):
-    return archive_index(spark, tables_dir, store=False).stats
+    return S.corpus_stats(S.index_documents(_t(spark, tables_dir, "submissions")))
 
 
 def run_bm25_scores(spark, tables_dir):
     return S.bm25_scores(archive_index(spark, tables_dir), _t(spark, tables_dir, "search_requests"))
 
 
-def _ranked(spark, tables_dir, mode: str) -> DataFrame:
+def _ranked(spark, tables_dir, mode: str, k: int | None = None) -> DataFrame:
     query = params.most_asked_query(_t(spark, tables_dir, "search_requests"))
-    return S.ranked_matches(archive_index(spark, tables_dir), query, mode)
+    return S.ranked_matches(archive_index(spark, tables_dir), query, mode, k)
 
 
 def run_rank_relevance(spark, tables_dir):
@@ -310,7 +311,7 @@ def run_rank_combined(spark, tables_dir):
 
 
 def run_top_results(spark, tables_dir):
-    return S.top_results(_ranked(spark, tables_dir, DEFAULT_MODE), TOP_K)
+    return S.top_results(_ranked(spark, tables_dir, DEFAULT_MODE, TOP_K), TOP_K)
 
 
 def run_search_requests_top10(spark, tables_dir):
