@@ -4,7 +4,7 @@ import pytest
 
 from tests.small_tables import graph_submissions
 from threadline.plans import crawl as C
-from threadline.runtime import read_if_present
+from threadline.runtime import check_shared, read_if_present
 from threadline.sources.shards import read_post_shards
 
 
@@ -44,3 +44,11 @@ def test_shards_keep_all_lines_when_the_split_size_changes(spark, scratch):
         assert sorted(r["line_no"] for r in lines.collect()) == list(range(1, 5001))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("folder", ["file:/data/warehouse", "file:///data/warehouse"])
+def test_a_cluster_needs_a_shared_folder(folder):
+    check_shared("local[4]", folder)
+    check_shared("yarn", "hdfs://store/warehouse")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        check_shared("yarn", folder)

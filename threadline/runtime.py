@@ -4,8 +4,8 @@ Iterative and streaming jobs keep their state as Parquet tables under the
 folder that the session names in ``spark.checkpoint.dir``, so a lost
 executor never forces a recomputation from the start of the run.  That
 folder must be on storage every executor shares.  When the setting is
-absent, a folder inside the session's warehouse (``spark.sql.warehouse.dir``,
-shared storage on a cluster) is registered in its place.
+absent, a folder inside the session's warehouse (``spark.sql.warehouse.dir``)
+is registered in its place; on a cluster, a warehouse on a local path is refused.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 _CONF = "spark.checkpoint.dir"
 
 
+def check_shared(master: str, folder: str) -> None:
+    """Raise if executors on other machines could not see ``folder``."""
+    if not master.startswith("local") and folder.startswith("file:"):
+        raise ValueError(f"{folder} may be local to each machine: set {_CONF} to a folder that all executors share")
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared folder for state tables, from ``spark.checkpoint.dir``."""
     root = spark.conf.get(_CONF, None)
@@ -26,6 +32,7 @@ def state_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        check_shared(spark.sparkContext.master, warehouse)
         root = f"{warehouse.rstrip('/')}/threadline-state"
         spark.conf.set(_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
