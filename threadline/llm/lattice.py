@@ -17,6 +17,7 @@ that stands for a blank in pieces comes back as a blank.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from threadline.llm.pieces import BLANK, Pieces
 from threadline.runtime import settle
 
 BLOCK_BYTES = 8 << 20
+#: So many characters from a start on tell which lengths a piece there can have.
+HEAD = 4
 _EDGE = "struct<end:int,size:int,id:int,score:double>"
 
 
@@ -37,13 +40,23 @@ def piece_table(docs: DataFrame, pieces: Pieces) -> DataFrame:
     return docs.sparkSession.createDataFrame(rows, "piece string, id int, score double")
 
 
+def _substrings(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """``word``, ``start`` and ``size`` of all substrings that have the length of a piece with the same first characters."""
+    sizes = defaultdict(lambda: set(range(1, HEAD)))
+    for piece in pieces.ids:
+        if len(piece) >= HEAD:
+            sizes[piece[:HEAD].replace(BLANK, " ")].add(len(piece))
+    heads = words.sparkSession.createDataFrame([(head, sorted(found)) for head, found in sizes.items()], "head string, sizes array<int>")
+    starts = words.select("word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
+    known = starts.withColumn("head", F.substr("word", "start", F.lit(HEAD))).join(F.broadcast(heads), "head", "left")
+    parts = known.select("word", "n", "start", F.explode(F.coalesce("sizes", F.sequence(F.lit(1), F.lit(HEAD - 1)))).alias("size"))
+    return parts.filter("start + size - 1 <= n").drop("n")
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``word`` and its ``ids`` for every row of ``words``, which must be distinct; -1 marks an unknown character."""
-    longest = max(map(len, pieces.ids))
     table = F.broadcast(piece_table(words, pieces))  # the vocabulary of one model
-    starts = words.select("word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    parts = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("n") - F.col("start") + 1))).alias("size"))
-    edges = parts.withColumn("piece", F.substr("word", "start", "size")).join(table, "piece", "left").filter("id is not null or size = 1")
+    edges = _substrings(words, pieces).withColumn("piece", F.substr("word", "start", "size")).join(table, "piece", "left").filter("id is not null or size = 1")
     edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "size", F.coalesce("id", F.lit(-1)).alias("id"), F.coalesce("score", F.lit(pieces.unknown)).alias("score"))
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     empty = F.expr(f"cast(array() as array<{_EDGE}>)")
