@@ -13,17 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Empty or white-space-only lines.
-BLANK_PATTERN = r"^\s*$"
+#: White space around a line, beyond the four characters that JSON allows: control and Unicode spaces.
+WHITE_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def stripped(line: Column) -> Column:
+    """``line`` without the white space around it."""
+    return F.btrim(line, F.lit(WHITE_SPACE))
 
 
 def first_value(line: Column) -> Column:
     """Variant of the first JSON value in ``line`` (null if none)."""
-    return F.try_parse_json(line)
+    return F.try_parse_json(stripped(line))
 
 
 def is_single_value(line: Column) -> Column:
     """True when ``line`` holds exactly one JSON value, padding allowed."""
+    line = stripped(line)
     as_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     as_object = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
     size = F.array_size(as_array.cast("array<variant>"))
@@ -31,7 +37,7 @@ def is_single_value(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    return F.coalesce(line.rlike(BLANK_PATTERN), F.lit(True))
+    return F.coalesce(stripped(line) == "", F.lit(True))
 
 
 def value_kind(value: Column) -> Column:

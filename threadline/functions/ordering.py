@@ -9,7 +9,12 @@ from threadline.runtime import settle
 
 
 def with_line_numbers(df: DataFrame, *order_cols: str) -> DataFrame:
-    """``df`` sorted by ``order_cols`` with ``line_no`` counted from 1.
+    """``df`` sorted by ``order_cols`` with ``line_no`` counted from 1."""
+    return numbered(df, *order_cols).orderBy("line_no")
+
+
+def numbered(df: DataFrame, *order_cols: str) -> DataFrame:
+    """``df`` in any order, with each row's place by ``order_cols`` as ``line_no``.
 
     A global window would pull every row into one partition.  Instead the
     rows are range-sorted, each row is tagged with its partition and its
@@ -30,7 +35,6 @@ def with_line_numbers(df: DataFrame, *order_cols: str) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
     )
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    numbered = tagged.join(F.broadcast(offsets), "_pid").select(
+    return tagged.join(F.broadcast(offsets), "_pid").select(
         (F.col("_offset") + local + 1).alias("line_no"), *df.columns
     )
-    return numbered.orderBy("line_no")

@@ -144,16 +144,19 @@ def extract_links(posts: DataFrame) -> DataFrame:
 def repeated_post_ids(submissions: DataFrame) -> DataFrame:
     """Ids held more than once, with how their copies differ.
 
-    Whole rows are counted first, so exact repeats combine on the map side
-    and the rows of one heavily copied post spread over the tasks by their
-    full value; the per-id summary then reads one row per distinct copy.
+    Ids are counted alone first, so only rows of repeated ids are compared
+    whole.  Exact repeats among them combine on the map side and the rows of
+    one heavily copied post spread over the tasks by their full value; the
+    per-id summary then reads one row per distinct copy.
     """
-    whole = submissions.groupBy(*SUBMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = whole.groupBy("id").agg(
+    counts = submissions.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = broadcast_if_small(settle(counts.where("_n >= 2").select("_id")), BROADCAST_KEY_ROWS)
+    held = submissions.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    whole = held.groupBy(*SUBMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return whole.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count_distinct("score").cast("bigint").alias("scores"),
         F.count_distinct("community").cast("bigint").alias("communities"),
         F.max("score").alias("max_score"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("exact_repeats"),
     )
-    return per_id.where(F.col("copies") >= 2)

@@ -11,12 +11,18 @@ removed; names with the same folded form are spellings of one another.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadline.functions.ordering import numbered
 from threadline.operators.authors import named
 from threadline.operators.corpus import round_from_shard
+from threadline.operators.posts import top_post_keys
 from threadline.sources.shards import parse_post_lines
+from threadline.sources.visited_log import parse_visited_lines
+
+#: Posts whose neighbours in id order are looked up in one task.
+ORDER_BLOCK = 100_000
 
 
 def folded(name: Column) -> Column:
@@ -107,3 +113,41 @@ def author_activity_profile(submissions: DataFrame) -> DataFrame:
         "author", "submissions", "communities", F.col("top.community").alias("top_community"),
         (-F.col("top.less") / F.col("submissions")).alias("top_share"),
     )
+
+
+def late_submissions(submissions: DataFrame, days: int = 7, reach: int = 5, block: int = ORDER_BLOCK) -> DataFrame:
+    """``id, created_at, typical_at`` of posts stamped over ``days`` days before posts with nearby ids.
+
+    Author histories go by posting time, so late stamps put them out of order.
+    Ids count up in base 36: shorter ones come first.  A post's typical time is
+    the lower median of the ``reach`` posts on either side.  Posts are numbered in
+    that order and dealt in blocks of ``block``, more than twice ``reach``; those near a border go to both sides.
+    """
+    posts = submissions.where("id is not null and created_at is not null").groupBy("id").agg(F.min("created_at").alias("created_at"))
+    placed = numbered(posts.withColumn("_length", F.length("id")), "_length", "id")
+    block_of = lambda place: F.floor(place / block)
+    sides = F.array_distinct(F.array(block_of(F.col("line_no") - reach), block_of(F.col("line_no") + reach)))
+    dealt = placed.withColumn("_block", F.explode(sides))
+    order = Window.partitionBy("_block").orderBy("line_no")
+    before, after = (F.collect_list("created_at").over(order.rowsBetween(*x)) for x in ((-reach, -1), (1, reach)))
+    near = dealt.withColumn("_near", F.array_sort(F.concat(before, after))).where(F.col("_block") == block_of(F.col("line_no")))
+    typical = near.select("id", "created_at", F.get("_near", F.floor((F.size("_near") - 1) / 2).cast("int")).alias("typical_at"))
+    return typical.where(F.col("created_at") < F.col("typical_at") - F.make_dt_interval(F.lit(days)))
+
+
+def stale_communities(visited_lines: DataFrame, submissions: DataFrame, n_posts: int = 3) -> DataFrame:
+    """``community, last_visit, new_top_posts, new_posts`` of visited communities with a new top post.
+
+    A crawl never returns to a community, so these are the ones to visit again.  A
+    post is new if a copy of it is stamped after the community's last visit.
+    """
+    visits = parse_visited_lines(visited_lines).where("status = 'ok'").groupBy("community").agg(F.max("written_at").alias("last_visit"))
+    newest = submissions.groupBy("community", "id").agg(F.max("created_at").alias("_newest"))
+    new = newest.join(visits, "community").where("_newest > last_visit")
+    top = top_post_keys(submissions, n_posts).select("community", "id", "rank")
+    return (
+        new.join(top, ["community", "id"], "left")
+        .groupBy("community", "last_visit")
+        .agg(F.count("rank").alias("new_top_posts"), F.count(F.lit(1)).alias("new_posts"))
+        .where("new_top_posts > 0")
+    )

@@ -27,6 +27,7 @@ from threadline.functions.ranking import (
 )
 from threadline.functions.text import document_text, tokens
 from threadline.operators.posts import collapse_copies
+from threadline.runtime import settle
 
 DOC_COLUMNS = ["id", "title", "url", "community", "author", "score", "selftext"]
 RESULT_COLUMNS = ["id", "title", "url", "community", "author", "final_score"]
@@ -111,13 +112,19 @@ def query_terms(requests: DataFrame, text_col: str = "query_text") -> DataFrame:
 
 
 def _distinct_query_terms(keyed: DataFrame) -> DataFrame:
-    return keyed.select("terms", F.explode("terms").alias("term")).distinct()
+    return keyed.select("set_id", F.explode("terms").alias("term")).distinct()
+
+
+def term_sets_of(keyed: DataFrame) -> DataFrame:
+    """The distinct ``terms`` arrays with a short ``set_id`` each, stored so that the ids stay the same."""
+    return settle(keyed.where(F.size("terms") > 0).select("terms").distinct().withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def match_scores(index: SearchIndex, term_sets: DataFrame) -> DataFrame:
-    """``terms, id, relevance, score`` for every post matching a term set.
+    """``set_id, id, relevance, score`` for every post matching a term set.
 
-    ``term_sets`` holds distinct ``terms`` arrays.  When the distinct query
+    ``term_sets`` holds distinct ``terms`` arrays and their ``set_id``, which
+    stands for the array from here on, so that long requests add nothing to their matches.  When the distinct query
     terms number at most :data:`PUSHDOWN_TERMS_LIMIT`, they are passed to
     the postings and term scans as a literal filter, which lets Parquet
     skip the row groups of other terms (postings are stored sorted by
@@ -137,30 +144,31 @@ def match_scores(index: SearchIndex, term_sets: DataFrame) -> DataFrame:
     n_docs = stats["n_docs"] if stats else 0
     avgdl = stats["avgdl"] if stats else None
     weights = qt.join(dfs, "term").select(
-        "terms", "term", idf(F.lit(n_docs).cast("double"), F.col("df")).alias("idf")
+        "set_id", "term", idf(F.lit(n_docs).cast("double"), F.col("df")).alias("idf")
     )
     side = F.broadcast(weights) if qt.count() <= BROADCAST_TERMS_LIMIT else weights
     hits = postings.join(side, "term").select(
-        "terms", "id", "score",
+        "set_id", "id", "score",
         term_weight(F.col("idf"), F.col("tf"), F.col("dl"), F.lit(avgdl).cast("double")).alias("w"),
     )
-    return hits.groupBy("terms", "id").agg(
+    return hits.groupBy("set_id", "id").agg(
         F.sum("w").alias("relevance"), F.first("score").alias("score")
     )
 
 
 def bm25_scores(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """``query_id, id, relevance`` for every matching post of every request."""
-    keyed = query_terms(requests).where(F.size("terms") > 0)
-    matches = match_scores(index, keyed.select("terms").distinct())
-    return keyed.select("query_id", "terms").join(matches, "terms").select("query_id", "id", "relevance")
+    keyed = query_terms(requests)
+    sets = term_sets_of(keyed)
+    asked = keyed.join(sets, "terms").select("query_id", "set_id")
+    return asked.join(match_scores(index, sets), "set_id").select("query_id", "id", "relevance")
 
 
 def ranked_matches(index: SearchIndex, query: str, mode: str, k: int | None = None) -> DataFrame:
     """Posts matching ``query`` with their final score in ``mode``: all, or the ``k`` best."""
     spark = index.postings.sparkSession
     req = query_terms(spark.createDataFrame([(query,)], "query_text string")).where(F.size("terms") > 0)
-    matches = match_scores(index, req.select("terms"))
+    matches = match_scores(index, req.select("terms", F.lit(0).alias("set_id")))
     scored = matches.select(
         "id", final_score(F.lit(mode), F.col("relevance"), F.col("score")).alias("final_score")
     )
@@ -192,18 +200,18 @@ def search_batch(index: SearchIndex, requests: DataFrame, k: int = 10, with_deta
     keyed = (
         query_terms(requests)
         .withColumn("mode", normalize_mode(F.col("ranking")))
-        .where((F.size("terms") > 0) & F.col("mode").isin(*RANKING_MODES))
-        .select("query_id", "terms", "mode")
+        .where(F.col("mode").isin(*RANKING_MODES))
     )
-    wanted = keyed.select("terms", "mode").distinct()
-    matches = match_scores(index, wanted.select("terms").distinct())
-    scored = matches.join(wanted, "terms").select(
-        "terms", "mode", "id",
+    sets = term_sets_of(keyed)
+    keyed = keyed.join(sets, "terms").select("query_id", "set_id", "mode")
+    wanted = keyed.select("set_id", "mode").distinct()
+    scored = match_scores(index, sets).join(wanted, "set_id").select(
+        "set_id", "mode", "id",
         F.round(final_score(F.col("mode"), F.col("relevance"), F.col("score")), SCORE_DECIMALS).alias("final_score"),
     )
-    w = Window.partitionBy("terms", "mode").orderBy(F.desc_nulls_last("final_score"), F.asc("id"))
+    w = Window.partitionBy("set_id", "mode").orderBy(F.desc_nulls_last("final_score"), F.asc("id"))
     best = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    answers = keyed.join(best, ["terms", "mode"]).select(
+    answers = keyed.join(best, ["set_id", "mode"]).select(
         "query_id", F.col("position").cast("int").alias("position"), "id", "final_score"
     )
     if not with_details:
@@ -217,11 +225,11 @@ def search_batch(index: SearchIndex, requests: DataFrame, k: int = 10, with_deta
 def hit_counts(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Per request: distinct query terms, matching posts, best relevance."""
     keyed = query_terms(requests).select("query_id", "terms")
-    sets = keyed.where(F.size("terms") > 0).select("terms").distinct()
-    per_set = match_scores(index, sets).groupBy("terms").agg(
+    sets = term_sets_of(keyed)
+    per_set = match_scores(index, sets).groupBy("set_id").agg(
         F.count(F.lit(1)).alias("hits"), F.max("relevance").alias("best")
     )
-    return keyed.join(per_set, "terms", "left").select(
+    return keyed.join(sets, "terms", "left").join(per_set, "set_id", "left").select(
         "query_id",
         F.size("terms").cast("bigint").alias("terms"),
         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),

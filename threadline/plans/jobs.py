@@ -135,6 +135,16 @@ def run_author_activity_profile(spark, tables_dir):
     return Q.author_activity_profile(_t(spark, tables_dir, "submissions"))
 
 
+def run_late_submissions(spark, tables_dir):
+    """Posts stamped well before posts with nearby ids."""
+    return Q.late_submissions(_t(spark, tables_dir, "submissions"))
+
+
+def run_stale_communities(spark, tables_dir):
+    """Visited communities whose top posts have changed since."""
+    return Q.stale_communities(_t(spark, tables_dir, "visited_lines"), _t(spark, tables_dir, "submissions"), N_POSTS)
+
+
 def run_related_communities(spark, tables_dir):
     """The communities that share most recent authors with each community."""
     recent = A.recent_submissions(_t(spark, tables_dir, "submissions"), None, N_SUBMISSIONS)
