@@ -231,6 +231,40 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).collect() == []
 
 
+def test_copies_of_an_absent_original_are_one_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 300)
+    pick = random.Random(8)
+    words = prose(1, 220).split()
+    rows = []
+    for copy in range(1500):
+        edited = list(words)
+        for at in pick.sample(range(220), 3):
+            edited[at] = f"edit{pick.randrange(10**6)}"
+        rows.append((copy, " ".join(edited)))
+    head = prose(2, 100)  # the same beginning does not make these copies
+    rows += [(10_000 + i, f"{head} {prose(3000 + i, 50)}") for i in range(400)]
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(table(spark, rows)).collect()}
+    assert {found[i] for i in range(1500)} == {0}
+    assert all(found[i] == i for i, _ in rows[1500:])
+
+
+def test_members_of_different_blocks_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rows = [(i, prose(i // 2, 100) + " edit" * (i % 2)) for i in range(24)]
+    members = spark.createDataFrame([(1, 24, i) for i, _ in rows], "bucket bigint, n bigint, doc_id bigint")
+    roots = spark.createDataFrame([], "node bigint, root bigint")
+    found = near_duplicates._compare_rest(members, spark.createDataFrame(rows, "doc_id bigint, text string"), roots)
+    assert sorted(map(tuple, found.collect())) == [(i, i - i % 2) for i in range(24)]
+
+
+def test_all_similar_texts_of_a_block_are_joined():
+    base = prose(1, 100).split()
+    texts = [" ".join([*base[:i], *(["other"] * 2), *base[i + 2 :]]) for i in (0, 50, 98)] + [prose(2, 100), None]
+    links = lambda roots, sides: near_duplicates.similar_roots(pa.array(texts), np.array(roots), np.array(sides))
+    assert links([0, 1, 2, 3, 4], [0, 1, 2, 3, 4]) == [(0, 1), (0, 2)]
+    assert links([0, 0, 2, 3, 4], [0, 0, 0, 1, 1]) == []
+
+
 def test_pipeline_drops_what_each_stage_rejects(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"

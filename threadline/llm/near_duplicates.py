@@ -7,11 +7,19 @@ connected components of the links.
 
 For each of ``TABLES`` hash functions a document's sketch is its ``PICKS`` smallest shingles,
 kept in the order of the text.  Documents at the threshold agree in a table with a
-probability of about a half.  Documents that agree somewhere meet in that table's bucket;
-there each is compared with a few members, first the one that meets most documents in all
-tables, which in a family of edited copies is the original.  So work grows with the number
-of documents and not with the square of a bucket.  Pairs go on to the alignment if they
-agree in at least two tables, which all but about 3 in 1000 pairs at the threshold do.
+probability of about a half.  Documents that agree somewhere meet in that table's bucket,
+and every two members of a bucket end up in one group or are compared:
+
+1. Each member is compared with a few others, first the one that meets most documents in all
+   tables, which in a family of edited copies is the original.  This joins most families.
+   Only pairs that agree in at least two tables are aligned here.
+2. Buckets that still hold several groups are dealt into blocks of about ``BLOCK`` members.
+   Within a block all members of different groups are compared.
+3. If a bucket of several blocks still holds several groups, the members outside its largest
+   group are compared with those of all other blocks.
+
+The first two steps grow with the number of documents.  Only the third grows with the square
+of a bucket, and only with as many members as resemble nothing in its largest group.
 
 Texts with the same words are one document from the start.  Null texts and texts without a
 word are each a group of their own.  Texts of fewer words than a shingle are one shingle.
@@ -34,6 +42,8 @@ from threadline.runtime import broadcast_if_small, settle
 
 SHINGLE, SIMILARITY = 5, 0.8
 TABLES, PICKS, LEADERS = 12, 3, 6
+#: Members of a bucket whose texts one task holds together.
+BLOCK = 512
 #: Ids of compared documents that may be sent to every task, 8 bytes each, so that other texts stay where they are.
 SENT_IDS = 1_000_000
 _NONE = np.uint64(2**64 - 1)
@@ -132,11 +142,15 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, size bigint, same bigint, same2 bigint, sketch array<bigint>")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``texts`` (doc_id, size, sketch) that may be similar."""
+def _members(texts: DataFrame) -> DataFrame:
+    """``bucket``, its number of members ``n`` and each ``doc_id`` in it, for buckets that several of ``texts`` share."""
     members = texts.select("doc_id", F.explode("sketch").alias("bucket"))
     crowded = settle(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"))
-    members = settle(members.join(crowded, "bucket"))
+    return settle(members.join(crowded, "bucket"))
+
+
+def _candidates(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``texts`` (doc_id, size, sketch) that may be similar, a few for each of ``members``."""
     central = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
     # the best connected member, then members at random
     first = lambda i: F.max(F.struct(F.col("met") if i == 0 else F.xxhash64("doc_id", F.lit(i)), F.col("doc_id")))["doc_id"]
@@ -165,16 +179,87 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` of ``wanted``."""
+    ids = broadcast_if_small(settle(wanted.select("doc_id").distinct()), SENT_IDS)
+    return docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def similar_roots(texts: pa.Array, roots: np.ndarray, sides: np.ndarray) -> list[tuple[int, int]]:
+    """Links between ``roots`` that join all groups with similar texts on different ``sides``."""
+    values, bounds = shingles(hash_words(texts))
+    size, starts = np.diff(bounds), bounds[:-1]
+    distinct, number = np.unique(values, return_inverse=True)
+    held, group, links = np.zeros(len(distinct), np.int64), roots.copy(), []
+    for i in range(len(roots) - 1):
+        other = (group != group[i]) & (sides != sides[i])
+        other[: i + 1] = False
+        if not other.any():
+            continue
+        own = number[starts[i] : bounds[i + 1]]
+        held[own] = 1
+        total = np.append(0, np.cumsum(held[number[starts[i + 1] :]]))
+        held[own] = 0
+        common = np.diff(total[bounds[i + 1 :] - bounds[i + 1]])
+        enough = (common > 0) & (common >= SIMILARITY / (1 + SIMILARITY) * (size[i] + size[i + 1 :]) - 1e-9)
+        for j in i + 1 + np.flatnonzero(other[i + 1 :] & enough):
+            if group[i] != group[j] and aligned(values[starts[i] : bounds[i + 1]], values[starts[j] : bounds[j + 1]]) >= SIMILARITY:
+                links.append((int(roots[i]), int(roots[j])))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _joined(met: DataFrame, docs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after comparing all rows of ``met`` (doc_id, root, bucket, one, two, side) that share bucket, ``one`` and ``two``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        links = similar_roots(table["text"], table["root"].to_numpy(), table["side"].to_numpy())
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    met = settle(met)
+    links = met.join(_texts_of(docs, met), "doc_id").groupBy("bucket", "one", "two").applyInArrow(run, "a bigint, b bigint")
+    new = components(links).select(F.col("node").alias("root"), F.col("root").alias("_root"))
+    known = roots.join(new, "root", "left").select("node", F.coalesce("_root", "root").alias("root"))
+    alone = new.join(roots.select(F.col("node").alias("root")), "root", "left_anti").select(F.col("root").alias("node"), F.col("_root").alias("root"))
+    return settle(known.union(alone))
+
+
+def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with their ``root``, of buckets that hold several groups; ``main`` is the root of the largest, ``strays`` the number outside it."""
+    members = settle(members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("held"))
+    largest = groups.groupBy("bucket").agg(F.max(F.struct("held", "root")).alias("most"), F.sum("held").alias("all"))
+    several = largest.select("bucket", F.col("most.root").alias("main"), (F.col("all") - F.col("most.held")).alias("strays")).filter("strays > 0")
+    return members.join(several, "bucket")
+
+
+def _compare_rest(members: DataFrame, docs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after comparing all ``members`` of a bucket that are still in different groups."""
+    blocks = lambda n: F.ceil(n / BLOCK)
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id", "bucket"), n)
+    block = dealt(blocks(F.col("n")))
+    roots = _joined(_open(members, roots).select("doc_id", "root", "bucket", block.alias("one"), block.alias("two"), F.col("doc_id").alias("side")), docs, roots)
+
+    rest = _open(members.filter(F.col("n") > BLOCK), roots)
+    stray, first = F.col("root") != F.col("main"), blocks(F.col("strays"))  # blocks of strays come first
+    rest = rest.withColumn("first", first).withColumn("blocks", first + blocks(F.col("n") - F.col("strays")))
+    rest = rest.withColumn("block", F.when(stray, dealt(F.col("first"))).otherwise(F.col("first") + dealt(F.col("blocks") - F.col("first"))))
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(stray, F.col("blocks")).otherwise(F.col("first")) - 1)))
+    side = F.when(F.col("block") == F.col("other"), F.col("doc_id")).otherwise(F.col("block"))
+    rest = settle(rest.select("doc_id", "root", "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), side.alias("side")))
+    return roots if rest.isEmpty() else _joined(rest, docs, roots)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id of its group, for every row of ``docs`` (doc_id, text)."""
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
     sketched = settle(_sketched(docs))
     copies = settle(sketched.groupBy("same", "same2").agg(F.min("doc_id").alias("first")))
     texts = settle(sketched.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "size", "sketch").dropDuplicates(["doc_id"]))
-    pairs = settle(_candidates(texts))
-    ids = broadcast_if_small(settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), SENT_IDS)
-    compared = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    roots = components(_verified(pairs, compared))
+    members = _members(texts)
+    pairs = settle(_candidates(texts, members))
+    roots = components(_verified(pairs, _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))))
+    roots = _compare_rest(members, docs, roots)
     copies = copies.join(roots.withColumnRenamed("node", "first"), "first", "left").select("same", "same2", F.coalesce("root", "first").alias("group_id"))
     grouped = sketched.join(copies, ["same", "same2"]).select("doc_id", "group_id")
     wordless = docs.select("doc_id").join(sketched.select("doc_id"), "doc_id", "left_anti")
