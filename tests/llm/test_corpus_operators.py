@@ -203,6 +203,13 @@ def test_languages_are_told_apart_by_phrases(spark):
     assert {r["lang_pred"] for r in language.identify(docs, {}).collect()} == {"und"}
 
 
+def test_a_language_with_one_short_word_takes_no_other_texts():
+    texts = {"aa": [prose(i) for i in range(40)], "bb": [prose(i)[::-1] for i in range(40)], "cc": ["il"]}
+    identifier = language.Identifier({lang: language._normal(x) for lang, x in texts.items()})
+    found, _, _ = identifier(pa.array([prose(100), prose(101)[::-1], "il", "quick brown foxes jump"]))
+    assert found[:3].tolist() == ["aa", "bb", "cc"] and found[3] != "cc"
+
+
 def test_near_duplicates_match_brute_force(spark):
     pick = random.Random(6)
     rows = []

@@ -2,7 +2,9 @@
 
 A suffix automaton of a sample text per language knows every substring of that text.  A
 document is cut greedily into the longest phrases that occur in the sample; the fewer
-phrases, times the logarithm of the sample's length, the closer the language.
+phrases, the closer the language.  A phrase costs the logarithm of the longest sample's
+length in every language, so that a language with a tiny sample, in which most bytes are
+phrases of their own, does not get them cheaper than others.
 
 Words are parsed with the blanks around them and phrases end with them, so each distinct
 word is parsed once a batch, all words side by side.  Words over ``LONGEST`` bytes are
@@ -83,7 +85,6 @@ class Parser:
         self.code = np.full(256, len(self.bytes_seen), np.int64)
         self.code[self.bytes_seen] = np.arange(len(self.bytes_seen))
         self.table = np.pad(table[:, self.bytes_seen], ((0, 0), (0, 1)), constant_values=-1)
-        self.bits = np.log2(len(sample) + 1)
 
     def _step(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code = self.code[byte]
@@ -139,13 +140,14 @@ class Identifier:
     def __init__(self, samples: dict[str, bytes]):
         self.langs = np.array([*samples, UNDETERMINED], object)
         self.parsers = [Parser(x) for x in samples.values()]
+        self.phrase_bits = np.log2(max(map(len, samples.values()), default=0) + 1)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language, its score against the others, and the mean length of its phrases."""
         n, words = len(column), hash_words(column, LETTERS)
         starts, sizes, unit, rows = _units(words)
         phrases = np.array([np.bincount(rows, p.phrases(words.data, starts, sizes)[unit], n) for p in self.parsers]).reshape(-1, n)
-        bits = phrases * np.array([p.bits for p in self.parsers])[:, None]
+        bits = phrases * self.phrase_bits
         found = np.array([len(self.parsers) > 0 and x is not None and any(map(str.isalpha, x)) for x in column.to_pylist()], bool)
         if not found.any():
             return np.full(n, UNDETERMINED, object), np.zeros(n), np.zeros(n)
