@@ -12,7 +12,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm import class_model, decontamination, language, lattice, near_duplicates, token_counts, token_files, top_products, toxicity, url_reputation
+from threadline.llm import (
+    class_model,
+    decontamination,
+    language,
+    lattice,
+    near_duplicates,
+    phrases,
+    sharding,
+    token_counts,
+    token_files,
+    top_products,
+    toxicity,
+    url_reputation,
+)
 from threadline.llm.pieces import Pieces, load_pieces
 from threadline.runtime import new_run_dir, table_path
 
@@ -97,3 +110,16 @@ def run_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def run_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents into 16 shards in a shuffled order."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    none = F.lit(None).cast("int").alias("grown_shard")
+    return sharding.deal(docs, ["doc_id"], 16).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", none, "row_number")
+
+
+def run_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, among phrases that occur 30 times."""
+    return phrases.collocations(phrases.frequent_phrases(_table(spark, tables_dir, "documents"), 30), 2000)
