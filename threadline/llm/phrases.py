@@ -33,7 +33,7 @@ SAMPLED = 8
 #: Size of each of the bitmaps that go to all tasks (16 MB).
 BITS = 1 << 27
 #: Texts and words handled together in a task.
-PART, WORDS = 2048, 1 << 20
+PART, WORDS = 512, 1 << 17
 
 #: What ends a piece of text; blanks and tabs only part words.
 _STOPS = np.zeros(256, bool)
@@ -179,7 +179,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     expected = least / SAMPLED
     lower = max(2, int(expected - 2 * expected**0.5))  # what is missed costs a pass, so allow for chance
     sample = docs.sample(1 / SAMPLED, seed=1)
-    seen = _count(sample, lambda keys, whole: whole).filter((F.col("n") >= lower) & F.col("size").between(1, LONGEST - 1))
+    shorter = lambda keys, whole: whole[:-1]  # the longest are in no border's parts
+    seen = _count(sample, shorter).filter((F.col("n") >= lower) & (F.col("size") > 0))
     proposed = _bitmap(_keyed(seen))
     frequent = (F.col("n") >= least) | (F.col("size") == 0)
     found = settle(_keyed(_count(docs, Proposed(proposed).to_count).filter(frequent)))
@@ -188,10 +189,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"missed": ~Proposed(proposed).holds(proposed, batch["key"].to_numpy().view(np.uint64))})
 
-    shorter = found.filter(F.col("size").between(1, LONGEST - 1))
-    if shorter.select("key").mapInArrow(missed, "missed boolean").filter("missed").isEmpty():
+    parts = found.filter(F.col("size").between(1, LONGEST - 1))
+    if parts.select("key").mapInArrow(missed, "missed boolean").filter("missed").isEmpty():
         return found.drop("key")
-    rest = _count(docs, Proposed(proposed, _bitmap(shorter)).to_count).filter((F.col("n") >= least) & (F.col("size") > 0))
+    rest = _count(docs, Proposed(proposed, _bitmap(parts)).to_count).filter((F.col("n") >= least) & (F.col("size") > 0))
     return found.union(settle(_keyed(rest))).drop("key")
 
 
