@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from threadline.functions.ranking import DEFAULT_MODE
 from threadline.operators import authors as A
+from threadline.operators import keywords as K
 from threadline.operators import frontier as FR
 from threadline.operators import posts as P
 from threadline.operators import quality as Q
 from threadline.operators import search as S
+from threadline.operators import importance, spelling
 from threadline.operators.corpus import merge_rounds, read_corpus, round_from_shard
 from threadline.plans import crawl as C
 from threadline.plans import params
+from threadline.plans.index_store import IndexStore
+from threadline.plans.trail import discovery_trail
 from threadline.runtime import materialize, new_run_dir
 from threadline.schemas import AUTHOR_CACHE, COMMUNITIES, POSTS_COLUMNS
 from threadline.sources import author_log as AL
@@ -111,7 +115,21 @@ def run_author_histories(spark, tables_dir):
 
 def run_community_graph_edges(spark, tables_dir):
     """Community -> community edges through the authors of top posts."""
+    return _graph_edges(_t(spark, tables_dir, "submissions"))
+
+
+def run_community_importance(spark, tables_dir):
+    """How strongly the community graph leads to each community."""
     subs = _t(spark, tables_dir, "submissions")
+    return importance.community_importance(subs.select("community").distinct(), _graph_edges(subs))
+
+
+def run_community_keywords(spark, tables_dir):
+    """The terms that set each community's posts apart from the archive."""
+    return K.community_keywords(P.dedup_posts(_t(spark, tables_dir, "submissions")), TOP_K)
+
+
+def _graph_edges(subs: DataFrame) -> DataFrame:
     top = P.top_post_authors(subs, N_POSTS).where(A.named()).select("community", "author").distinct()
     recent = A.recent_submissions(subs, top.select("author").distinct(), N_SUBMISSIONS)
     edges = top.withColumnRenamed("community", "source").join(
@@ -332,6 +350,23 @@ def run_search_hit_counts(spark, tables_dir):
     return S.hit_counts(archive_index(spark, tables_dir), _t(spark, tables_dir, "search_requests"))
 
 
+def run_suggest_spellings(spark, tables_dir):
+    """The closest indexed word for every searched word that the index lacks."""
+    return spelling.suggest_spellings(_t(spark, tables_dir, "search_requests"), run_index_terms(spark, tables_dir))
+
+
+def run_refresh_search_index(spark, tables_dir):
+    """Apply the landed rounds to a stored index, one by one, and return what each changed."""
+    run = new_run_dir(spark, "live-index")
+    posts = SH.ingest_post_shards(_t(spark, tables_dir, "post_lines")).withColumn("round", round_from_shard(F.col("shard")))
+    posts.where("round is not null").write.partitionBy("round").parquet(f"{run}/posts")
+    landed = spark.read.parquet(f"{run}/posts")
+    store = IndexStore(spark, f"{run}/index")
+    for row in landed.select("round").distinct().orderBy("round").collect():
+        store.apply_round(landed.where(F.col("round") == row["round"]), row["round"])
+    return store.changes()
+
+
 def run_index_crawled_posts(spark, tables_dir):
     return crawled_index(spark, tables_dir).postings.select("term", "id", "tf", "dl")
 
@@ -409,6 +444,15 @@ def run_crawl_outbound_links(spark, tables_dir):
     return C.outbound_links(_snowball(spark, tables_dir)[0])
 
 
+def run_discovery_trail(spark, tables_dir):
+    """How a crawl from the first usable frontier file found each community."""
+    lists = _t(spark, tables_dir, "seed_lists")
+    seeds = FF.load_frontier(lists, params.first_list_id(lists) or "")
+    run_dir = new_run_dir(spark, "trail")
+    C.snowball_crawl(_t(spark, tables_dir, "submissions"), seeds, run_dir, None, N_POSTS, N_SUBMISSIONS)
+    return discovery_trail(C.CrawlRun(spark, run_dir))
+
+
 def run_seed_list_crawl(spark, tables_dir):
     """Crawl from the newest usable frontier file, by the file precedence rule.
 

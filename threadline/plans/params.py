@@ -26,6 +26,11 @@ def newest_list_id(seed_lists: DataFrame, statuses=("valid",), skip: int = 0) ->
     return rows[skip]["list_id"] if len(rows) > skip else None
 
 
+def first_list_id(seed_lists: DataFrame) -> str | None:
+    """The smallest id of a frontier file that holds names."""
+    return seed_list_status(seed_lists).where("status = 'valid'").agg(F.min("list_id")).first()[0]
+
+
 def newest_any_list_id(seed_lists: DataFrame) -> str | None:
     """Id of the most recently written frontier file, whatever its body."""
     row = seed_lists.orderBy(F.desc("written_at"), F.desc("list_id")).select("list_id").first()
