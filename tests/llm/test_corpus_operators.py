@@ -79,7 +79,7 @@ def test_urls_follow_the_longest_rule_then_reputation(spark):
     assert url_reputation.judge_urls(pages.limit(0), outcomes.limit(0), jobs.URL_RULES).collect() == []
 
 
-def test_token_counts_and_lattice_agree_with_the_library(spark):
+def test_token_counts_and_lattice_agree_with_the_library(spark, monkeypatch):
     model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
     import sentencepiece
 
@@ -89,14 +89,17 @@ def test_token_counts_and_lattice_agree_with_the_library(spark):
     for piece in model.pieces:
         piece.score = pieces.scores.get(piece.piece, piece.score)
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    rows = [(i, x) for i, x in ODD if x != LONG] + [(i, prose(i, 30)) for i in range(20, 30)] + [(31, "ab" * 1500)]
+    rows = ODD + [(i, prose(i, 30)) for i in range(20, 30)] + [(31, "ab" * 1500), (32, "日本語の文章には空白がない。" * 50)]
     expected = Counter((i, len(library.encode(x or ""))) for i, x in rows)
     docs = table(spark, rows)
     assert Counter(map(tuple, token_counts.count_tokens(docs, pieces).collect())) == expected
-    encoded = lattice.encode(docs, pieces)
-    decoded = lattice.decode(encoded, pieces).collect()
-    assert Counter((r["doc_id"], len(r["ids"])) for r in decoded) == expected
-    assert Counter((r["doc_id"], r["text"]) for r in decoded) == Counter((i, x or "") for i, x in rows)
+    for common in (lattice.COMMON_BYTES, 2000, 0):  # with all, some or none of the words sent to every task
+        monkeypatch.setattr(lattice, "COMMON_BYTES", common)
+        decoded = lattice.encode(docs, pieces, with_text=True).collect()
+        assert Counter((r["doc_id"], len(r["ids"])) for r in decoded) == expected
+        assert Counter((r["doc_id"], r["text"]) for r in decoded) == Counter((i, x or "") for i, x in rows)
+    again = lattice.decode(lattice.encode(docs, pieces), pieces).collect()
+    assert Counter((r["doc_id"], tuple(r["ids"]), r["text"]) for r in again) == Counter((r["doc_id"], tuple(r["ids"]), r["text"]) for r in decoded)
     assert lattice.encode(table(spark, []), pieces).collect() == []
 
 

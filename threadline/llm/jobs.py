@@ -85,8 +85,7 @@ def run_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_lattice_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into piece ids and decode them again."""
-    vocabulary = pieces()
-    return lattice.decode(lattice.encode(_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    return lattice.encode(_table(spark, tables_dir, "documents"), pieces(), with_text=True)
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

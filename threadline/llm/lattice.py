@@ -6,12 +6,16 @@ longest piece, are exploded and joined to the table of pieces; the matches are t
 its lattice, gathered per pre-token, and a fold over them in order of their ends keeps the
 best score of every prefix (Viterbi).  A second fold walks back from the end.
 
-Documents then meet the encodings of their words in blocks: each holds about ``BLOCK_BYTES``
-of text, so a block and its dictionary fit a task however large the corpus is.
+The encodings of the most common words, up to ``COMMON_BYTES``, go to all tasks, which then encode
+documents where they are.  If the corpus has more words than that, documents meet the rest of them in
+blocks: each holds about ``BLOCK_BYTES`` of text, so a block and its words fit a task however
+large the corpus is.
 
 Null and empty texts have no ids.  A character that no piece covers becomes its UTF-8 bytes.
 Repeated ids stay separate rows.  Decoding gives the text back, except that the character
-that stands for a blank in pieces comes back as a blank.
+that stands for a blank in pieces comes back as a blank.  A stretch of ``CUT`` characters or more is cut
+between characters that no piece joins, as in most text without blanks; what cannot be cut is
+encoded in one task, in time that grows with its length.
 """
 
 from __future__ import annotations
@@ -19,21 +23,97 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.llm.pieces import BLANK, Pieces
 from threadline.runtime import settle
 
 BLOCK_BYTES = 8 << 20
+COMMON_BYTES = 96 << 20
+#: Characters from which on a stretch without blanks is cut further, and its words are looked up per block.
+CUT = 64
+#: Characters of texts handled together in a task, and words encoded in one.
+GROUP_CHARS, TASK_WORDS = 4_000_000, 20_000
 #: So many characters from a start on tell which lengths a piece there can have.
 HEAD = 4
+#: More places than the longest piece has characters.
+REACH = 64
+#: Characters of a long word in a row.
+SPAN = 512
 _EDGE = "struct<end:int,size:int,id:int,score:double>"
 
 
+def _hashes(words: list[str]) -> np.ndarray:
+    """The same hashes as Spark's ``xxhash64``."""
+    return np.fromiter((xxhash.xxh64_intdigest(w.encode(), 42) for w in words), np.uint64, len(words)).view(np.int64)
+
+
+class WordIds(NamedTuple):
+    """Words by their ``hashes``, in ascending order; word ``i`` has ``ids[ends[i]:ends[i + 1]]``."""
+
+    hashes: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> WordIds:
+        """From a table with ``hash`` and ``ids``."""
+        table = table.combine_chunks()
+        if not len(table):
+            return cls(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32))
+        order = np.argsort(table["hash"].to_numpy(), kind="stable")
+        lists = table["ids"].combine_chunks().take(pa.array(order))
+        return cls(table["hash"].to_numpy()[order], lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py(), lists.flatten().to_numpy())
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Place of each word, or -1."""
+        hashes = _hashes(words)
+        at = np.searchsorted(self.hashes, hashes)
+        return np.where(np.append(self.hashes, 0)[at] == hashes, at, -1) if len(self.hashes) else np.full(len(words), -1)
+
+
+def _splitter(pieces: Pieces):
+    """Function that splits a text into pre-tokens."""
+    find = re.compile(pieces.pre_tokens).findall
+    joined = {k[i : i + 2].replace(BLANK, " ") for k in pieces.ids for i in range(len(k) - 1)}
+
+    def split(text: str | None) -> list[str]:
+        words = find(" " + text) if text else []
+        if max(map(len, words), default=0) < CUT:
+            return words
+        out = []
+        for word in words:
+            if len(word) < CUT:
+                out.append(word)
+                continue
+            borders = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined), len(word)]
+            out += [word[i:j] for i, j in zip(borders, borders[1:])]
+        return out
+
+    return split
+
+
+def _groups(texts: list[str | None], split) -> Iterator[tuple[pa.DictionaryArray, list[int]]]:
+    """The pre-tokens of some texts at a time, and how many each text has."""
+    words, counts, size = [], [], 0
+    for text in texts:
+        found = split(text)
+        words += found
+        counts.append(len(found))
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            yield pa.array(words, pa.string()).dictionary_encode(), counts
+            words, counts, size = [], [], 0
+    if counts:
+        yield pa.array(words, pa.string()).dictionary_encode(), counts
+
+
 def piece_table(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``piece``, ``id`` and ``score`` of all ordinary pieces, blanks written as such."""
     rows = [(k.replace(BLANK, " "), i, pieces.scores[k]) for k, i in pieces.ids.items()]
@@ -41,89 +121,214 @@ def piece_table(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def _substrings(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word``, ``start`` and ``size`` of all substrings that have the length of a piece with the same first characters."""
+    """``start``, ``size`` and text of all substrings that have the length of a piece with the same first characters.
+
+    Words go by their ``hash``, ``count`` and length ``n`` from here on.  Long ones are first dealt into spans, so
+    that no row has more than a span of text.
+    """
     sizes = defaultdict(lambda: set(range(1, HEAD)))
     for piece in pieces.ids:
         if len(piece) >= HEAD:
             sizes[piece[:HEAD].replace(BLANK, " ")].add(len(piece))
     heads = words.sparkSession.createDataFrame([(head, sorted(found)) for head, found in sizes.items()], "head string, sizes array<int>")
-    starts = words.select("word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    known = starts.withColumn("head", F.substr("word", "start", F.lit(HEAD))).join(F.broadcast(heads), "head", "left")
-    parts = known.select("word", "n", "start", F.explode(F.coalesce("sizes", F.sequence(F.lit(1), F.lit(HEAD - 1)))).alias("size"))
-    return parts.filter("start + size - 1 <= n").drop("n")
+    key, length, longest = ["hash", "count", "n"], F.length("word"), max(map(len, pieces.ids))
+    spans = words.select(F.xxhash64("word").alias("hash"), "count", length.alias("n"), "word", F.explode(F.sequence(F.lit(0), length - 1, F.lit(SPAN))).alias("before"))
+    spans = spans.select(*key, "before", F.substr("word", F.col("before") + 1, F.lit(SPAN + longest)).alias("text"))
+    starts = spans.select(*key, "before", "text", F.explode(F.sequence(F.lit(1), F.least(F.lit(SPAN), F.col("n") - F.col("before")))).alias("at"))
+    starts = starts.select(*key, (F.col("before") + F.col("at")).alias("start"), F.substr("text", "at", F.lit(longest)).alias("text"))
+    known = starts.withColumn("head", F.substr("text", F.lit(1), F.lit(HEAD))).join(F.broadcast(heads), "head", "left")
+    parts = known.select(*key, "start", "text", F.explode(F.coalesce("sizes", F.sequence(F.lit(1), F.lit(HEAD - 1)))).alias("size"))
+    return parts.filter("start + size - 1 <= n").withColumn("piece", F.substr("text", F.lit(1), "size"))
+
+
+def _appended(store: Column, value: Column) -> tuple[Column, Column]:
+    """``full`` and ``recent`` of ``store`` with ``value`` at the end.
+
+    Only the last elements are copied, so that a long word doesn't take the square of its length.
+    """
+    full, recent = store["full"], store["recent"]
+    move = F.size(recent) == 2 * REACH
+    return (
+        F.when(move, F.array_append(full, F.slice(recent, 1, REACH))).otherwise(full),
+        F.array_append(F.when(move, F.slice(recent, REACH + 1, REACH)).otherwise(recent), value),
+    )
+
+
+def _whole(store: Column) -> Column:
+    return F.concat(F.flatten(store["full"]), store["recent"])
+
+
+def _empty(kind: str) -> tuple[Column, Column]:
+    return F.expr(f"cast(array() as array<array<{kind}>>)").alias("full"), F.expr(f"cast(array() as array<{kind}>)").alias("recent")
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word`` and its ``ids`` for every row of ``words``, which must be distinct; -1 marks an unknown character."""
+    """``hash``, ``count``, length ``n`` and ``ids`` for every row of ``words`` (word, count), which must be distinct.
+
+    A character that no piece covers has its negative code point for an id.
+    """
     table = F.broadcast(piece_table(words, pieces))  # the vocabulary of one model
-    edges = _substrings(words, pieces).withColumn("piece", F.substr("word", "start", "size")).join(table, "piece", "left").filter("id is not null or size = 1")
-    edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "size", F.coalesce("id", F.lit(-1)).alias("id"), F.coalesce("score", F.lit(pieces.unknown)).alias("score"))
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    empty = F.expr(f"cast(array() as array<{_EDGE}>)")
-
-    def extend(state, edge):
-        """``best`` holds the best edge into each earlier end with the score up to there, ``last`` that of the current end."""
-        best, last, before = state["best"], state["last"], edge["end"] - edge["size"]
+    edges = _substrings(words, pieces).join(table, "piece", "left").filter("id is not null or size = 1")
+    edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "size", F.coalesce("id", -F.ascii("piece")).alias("id"), F.coalesce("score", F.lit(pieces.unknown)).alias("score"))
+    lattice = edges.groupBy("hash", "count", "n").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+    def extend(state: Column, edge: Column) -> Column:
+        """The state holds the best edge into each earlier end with the score up to there, and as ``last`` that of the current end."""
+        last, before = state["last"], edge["end"] - edge["size"]
         next_end = last["end"] < edge["end"]
-        score = edge["score"] + F.when(before == 0, 0.0).when(before == last["end"], last["score"]).otherwise(F.get(best, before - 1)["score"])
+        kept = F.get(state["recent"], before - 1 - REACH * F.size(state["full"]))["score"]
+        score = edge["score"] + F.when(before == 0, 0.0).when(before == last["end"], last["score"]).otherwise(kept)
         new = F.struct(edge["end"].alias("end"), edge["size"].alias("size"), edge["id"].alias("id"), score.alias("score"))
-        return F.struct(F.when(next_end, F.array_append(best, last)).otherwise(best).alias("best"), F.when(next_end | (score > last["score"]), new).otherwise(last).alias("last"))
+        full, recent = _appended(state, last)
+        return F.struct(
+            F.when(next_end, full).otherwise(state["full"]).alias("full"),
+            F.when(next_end, recent).otherwise(state["recent"]).alias("recent"),
+            F.when(next_end | (score > last["score"]), new).otherwise(last).alias("last"),
+        )
 
-    first = F.get("edges", F.lit(0))
-    path = F.aggregate(F.slice("edges", F.lit(2), F.size("edges")), F.struct(empty.alias("best"), first.alias("last")), extend, lambda s: F.reverse(F.array_append(s["best"], s["last"])))
-    start = F.struct(F.size("path").alias("at"), F.expr("cast(array() as array<int>)").alias("ids"))
-    back = lambda s, e: F.when(e["end"] == s["at"], F.struct((s["at"] - e["size"]).alias("at"), F.array_append(s["ids"], e["id"]).alias("ids"))).otherwise(s)
-    return lattice.select("word", path.alias("path")).select("word", F.aggregate("path", start, back, lambda s: F.reverse(s["ids"])).alias("ids"))
+    def back(state: Column, edge: Column) -> Column:
+        full, recent = _appended(state, edge["id"])
+        return F.when(edge["end"] == state["at"], F.struct((state["at"] - edge["size"]).alias("at"), full.alias("full"), recent.alias("recent"))).otherwise(state)
 
+    start = F.struct(*_empty(_EDGE), F.get("edges", F.lit(0)).alias("last"))
+    path = F.aggregate(F.slice("edges", F.lit(2), F.size("edges")), start, extend, lambda s: F.reverse(F.array_append(_whole(s), s["last"])))
+    end = F.struct(F.size("path").alias("at"), *_empty("int"))
+    return lattice.select("hash", "count", "n", path.alias("path")).select("hash", "count", "n", F.aggregate("path", end, back, lambda s: F.reverse(_whole(s))).alias("ids"))
 
-def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row of ``docs`` (doc_id, text)."""
+
+def _count_words(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``word`` and its ``count``, added up in each task before anything moves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = _splitter(pieces)
+        for batch in batches:
+            for words, _ in _groups(batch["text"].to_pylist(), split):
+                yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, minlength=len(words.dictionary))})
+
+    return docs.select("text").mapInArrow(run, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _with_bytes(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """``words`` with the ids of bytes in place of unknown characters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"].to_pylist()
+            for row in np.unique(np.repeat(np.arange(len(ids)), [len(x) for x in ids])[batch["ids"].flatten().to_numpy() < 0]).tolist():
+                ids[row] = [b for i in ids[row] for b in ([i] if i >= 0 else [pieces.byte_ids[x] for x in chr(-i).encode()])]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.list_(pa.int32())))
+
+    return words.mapInArrow(run, "hash bigint, count bigint, n int, ids array<int>")
+
+
+def _common(words: DataFrame) -> tuple[WordIds, DataFrame]:
+    """The most common short words, within ``COMMON_BYTES``, and all others."""
+    level = F.floor(F.log2(F.col("count").cast("double")) * 16)  # steps of 4 %, so that there are few levels
+    levelled = words.withColumn("level", F.when(F.col("n") < CUT, level).otherwise(-1))
+    size, least = 0, 1 << 30
+    for row in levelled.filter("level >= 0").groupBy("level").agg(F.sum(F.size("ids") * 4 + 16).alias("size")).orderBy(F.desc("level")).collect():
+        size += row["size"]
+        if size > COMMON_BYTES:
+            break
+        least = row["level"]
+    return WordIds.of(levelled.filter(F.col("level") >= least).select("hash", "ids").toArrow()), levelled.filter(F.col("level") < least).drop("level")
+
+
+def _speller(pieces: Pieces):
+    """Function that turns lists of ids, one per text, into the texts they spell."""
+    names = [b""] * (max([*pieces.ids.values(), *pieces.byte_ids]) + 1)
+    for name, i in [*((k.replace(BLANK, " ").encode(), i) for k, i in pieces.ids.items()), *((bytes([b]), i) for b, i in enumerate(pieces.byte_ids))]:
+        names[i] = name
+    names = pa.array(names, pa.large_binary())
+
+    def spell(ids: pa.ListArray) -> pa.Array:
+        parts = names.take(ids.flatten())
+        if not len(parts):
+            return pa.array([""] * len(ids), pa.string())
+        ends = np.frombuffer(parts.buffers()[1], np.int64)[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
+        spelled = np.frombuffer(parts.buffers()[2], np.uint8)[: ends[-1]]
+        filled = ends[1:] > ends[:-1]
+        spelled = np.delete(spelled, ends[:-1][filled])  # the blank put in front of each text
+        ends = ends - np.append(0, np.cumsum(filled))
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(spelled.tobytes())])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that don't come from a text
+            return pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+
+    return spell
+
+
+def encode(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row of ``docs`` (doc_id, text); ``with_text`` adds the ``text`` that the ids decode to."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.replace(F.col("text").cast("string"), F.lit(BLANK), F.lit(" ")), F.lit("")).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    spaced = F.when(F.col("text") != "", F.regexp_extract_all(F.concat(F.lit(" "), F.col("text")), F.lit(pieces.pre_tokens), F.lit(0)))
-    used = settle(dealt.select("block", F.explode(spaced).alias("word")).distinct())
-    # few bytes but much work: more tasks than their size suggests
-    distinct = used.select("word").distinct().repartition(4 * blocks, "word")
-    words = settle(encode_words(distinct, pieces))
-    lengths = {i: len(k) for k, i in pieces.ids.items()}
-
-    def spell(word: str, ids: list[int]) -> bytes:
-        """Bytes in place of unknown characters."""
-        at, out = 0, []
-        for i in ids:
-            out += [i] if i >= 0 else [pieces.byte_ids[b] for b in word[at].encode()]
-            at += lengths.get(i, 1)
-        return np.array(out, np.int32).tobytes()
-
-    def join(texts: pa.Table, known: pa.Table) -> pa.Table:
-        find = re.compile(pieces.pre_tokens).findall
-        spelled = {}
-        for words, ids in zip(known["word"].chunks, known["ids"].chunks):
-            values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
-            raw, ends = values.tobytes(), (4 * bounds).tolist()
-            names = words.to_pylist()
-            spelled |= {w: raw[i:j] for w, i, j in zip(names, ends, ends[1:])}
-            for k in np.unique(np.searchsorted(bounds, np.flatnonzero(values < 0), "right") - 1).tolist():
-                if 0 <= k < len(names):
-                    spelled[names[k]] = spell(names[k], values[bounds[k] : bounds[k + 1]].tolist())
-        found = [b"".join([spelled[w] for w in find(" " + x)]) if x else b"" for x in texts["text"].to_pylist()]
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.int32))})
-
-    dictionary = used.join(words, "word")
-    return dealt.groupBy("block").cogroup(dictionary.groupBy("block")).applyInArrow(join, "doc_id bigint, ids array<int>")
+    counts = settle(_count_words(docs, pieces))
+    tasks = counts.count() // TASK_WORDS + 1  # few bytes but much work: more tasks than their size suggests
+    words = settle(_with_bytes(encode_words(counts.repartition(tasks, "word"), pieces), pieces))
+    common, others = _common(words)
+
+    def spelled(batch: pa.RecordBatch | pa.Table, known: list[WordIds], split, spell) -> Iterator[pa.RecordBatch]:
+        ids = pa.array(np.concatenate([x.ids for x in known]), pa.int32())
+        start = np.concatenate([x.ends[:-1] + shift for x, shift in zip(known, np.cumsum([0, *(len(x.ids) for x in known)]))])
+        size = np.concatenate([np.diff(x.ends) for x in known])
+        row = 0
+        for found, counts in _groups(batch["text"].to_pylist(), split):
+            distinct, place = found.dictionary.to_pylist(), np.full(len(found.dictionary), -1)
+            shift = 0
+            for part in known:
+                at = part.places(distinct)
+                place = np.where((place < 0) & (at >= 0), at + shift, place)
+                shift += len(part.hashes)
+            place = place[found.indices.to_numpy()] if len(found) else np.zeros(0, np.int64)
+            many = size[place]
+            ends = np.append(0, np.cumsum(many))
+            inside = np.arange(ends[-1]) - np.repeat(ends[:-1] - start[place], many)
+            lists = pa.ListArray.from_arrays(pa.array(ends[np.append(0, np.cumsum(counts))], pa.int32()), ids.take(pa.array(inside)))
+            columns = {"doc_id": batch["doc_id"][row : row + len(counts)], "ids": lists}
+            row += len(counts)
+            yield pa.record_batch({k: v.combine_chunks() if isinstance(v, pa.ChunkedArray) else v for k, v in columns.items()} | ({"text": spell(lists)} if with_text else {}))
+
+    kinds = "doc_id bigint, ids array<int>" + (", text string" if with_text else "")
+    if others.isEmpty():
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            split, spell = _splitter(pieces), _speller(pieces)
+            for batch in batches:
+                yield from spelled(batch, [common], split, spell)
+
+        return docs.mapInArrow(run, kinds)
+
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+
+    def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each text that are not common."""
+        split = _splitter(pieces)
+        for batch in batches:
+            row = 0
+            for found, counts in _groups(batch["text"].to_pylist(), split):
+                names = found.dictionary.to_pylist()
+                rare, hashes = common.places(names) < 0, _hashes(names)
+                at = np.flatnonzero(rare[found.indices.to_numpy()]) if len(found) else np.zeros(0, np.int64)
+                rows = np.repeat(np.arange(row, row + len(counts)), counts)[at]
+                yield pa.record_batch({"block": batch["block"].take(pa.array(rows)), "hash": hashes[found.indices.to_numpy()[at]]})
+                row += len(counts)
+
+    def join(texts: pa.Table, rare: pa.Table) -> pa.Table:
+        found = list(spelled(texts, [common, WordIds.of(rare)], _splitter(pieces), _speller(pieces)))
+        return pa.Table.from_batches(found) if found else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))} | ({"text": pa.array([], pa.string())} if with_text else {}))
+
+    used = dealt.select("block", "text").mapInArrow(rarer, "block int, hash bigint").distinct()
+    known = used.join(others.select("hash", "ids"), "hash").select("block", "hash", "ids")
+    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(join, kinds)
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that the ids spell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = {i: k.replace(BLANK, " ").encode() for k, i in pieces.ids.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
+        spell = _speller(pieces)
         for batch in batches:
-            values, ends = batch["ids"].values.to_numpy(), batch["ids"].offsets.tolist()
-            texts = [b"".join([spelled[x] for x in values[i:j].tolist()])[1:].decode("utf-8", "replace") for i, j in zip(ends, ends[1:])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": spell(batch["ids"])})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
