@@ -45,8 +45,7 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each document, and the text they decode to."""
-    pieces = jobs.pieces()
-    return lattice.decode(lattice.encode(docs, pieces), pieces)
+    return lattice.encode(docs, jobs.pieces(), with_text=True)
 
 
 STAGES = [
