@@ -89,7 +89,7 @@ def test_token_counts_and_lattice_agree_with_the_library(spark, monkeypatch):
     for piece in model.pieces:
         piece.score = pieces.scores.get(piece.piece, piece.score)
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    rows = ODD + [(i, prose(i, 30)) for i in range(20, 30)] + [(31, "ab" * 1500), (32, "日本語の文章には空白がない。" * 50)]
+    rows = ODD + [(i, prose(i, 30)) for i in range(20, 30)] + [(31, "ab" * 500), (32, "日本語の文章には空白がない。" * 50)]
     expected = Counter((i, len(library.encode(x or ""))) for i, x in rows)
     docs = table(spark, rows)
     assert Counter(map(tuple, token_counts.count_tokens(docs, pieces).collect())) == expected

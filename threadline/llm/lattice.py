@@ -44,8 +44,8 @@ GROUP_CHARS, TASK_WORDS = 4_000_000, 20_000
 HEAD = 4
 #: More places than the longest piece has characters.
 REACH = 64
-#: Characters of a long word in a row.
-SPAN = 512
+#: Characters of a long word in a row, and ends folded before the state is cut back.
+SPAN = 256
 _EDGE = "struct<end:int,size:int,id:int,score:double>"
 
 
@@ -141,27 +141,6 @@ def _substrings(words: DataFrame, pieces: Pieces) -> DataFrame:
     return parts.filter("start + size - 1 <= n").withColumn("piece", F.substr("text", F.lit(1), "size"))
 
 
-def _appended(store: Column, value: Column) -> tuple[Column, Column]:
-    """``full`` and ``recent`` of ``store`` with ``value`` at the end.
-
-    Only the last elements are copied, so that a long word doesn't take the square of its length.
-    """
-    full, recent = store["full"], store["recent"]
-    move = F.size(recent) == 2 * REACH
-    return (
-        F.when(move, F.array_append(full, F.slice(recent, 1, REACH))).otherwise(full),
-        F.array_append(F.when(move, F.slice(recent, REACH + 1, REACH)).otherwise(recent), value),
-    )
-
-
-def _whole(store: Column) -> Column:
-    return F.concat(F.flatten(store["full"]), store["recent"])
-
-
-def _empty(kind: str) -> tuple[Column, Column]:
-    return F.expr(f"cast(array() as array<array<{kind}>>)").alias("full"), F.expr(f"cast(array() as array<{kind}>)").alias("recent")
-
-
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``hash``, ``count``, length ``n`` and ``ids`` for every row of ``words`` (word, count), which must be distinct.
 
@@ -172,28 +151,44 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "size", F.coalesce("id", -F.ascii("piece")).alias("id"), F.coalesce("score", F.lit(pieces.unknown)).alias("score"))
     lattice = edges.groupBy("hash", "count", "n").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
+    none = f"cast(array() as array<{_EDGE}>)"
+
     def extend(state: Column, edge: Column) -> Column:
-        """The state holds the best edge into each earlier end with the score up to there, and as ``last`` that of the current end."""
-        last, before = state["last"], edge["end"] - edge["size"]
+        """``best`` has the best edge into each earlier end, from ``base`` on, with the score up to there; ``last`` is that of the current end."""
+        best, last, before = state["best"], state["last"], edge["end"] - edge["size"]
         next_end = last["end"] < edge["end"]
-        kept = F.get(state["recent"], before - 1 - REACH * F.size(state["full"]))["score"]
-        score = edge["score"] + F.when(before == 0, 0.0).when(before == last["end"], last["score"]).otherwise(kept)
+        score = edge["score"] + F.when(before == last["end"], last["score"]).otherwise(F.get(best, before - state["base"])["score"])
         new = F.struct(edge["end"].alias("end"), edge["size"].alias("size"), edge["id"].alias("id"), score.alias("score"))
-        full, recent = _appended(state, last)
         return F.struct(
-            F.when(next_end, full).otherwise(state["full"]).alias("full"),
-            F.when(next_end, recent).otherwise(state["recent"]).alias("recent"),
+            F.when(next_end, F.array_append(best, last)).otherwise(best).alias("best"),
             F.when(next_end | (score > last["score"]), new).otherwise(last).alias("last"),
+            state["base"].alias("base"),
         )
 
-    def back(state: Column, edge: Column) -> Column:
-        full, recent = _appended(state, edge["id"])
-        return F.when(edge["end"] == state["at"], F.struct((state["at"] - edge["size"]).alias("at"), full.alias("full"), recent.alias("recent"))).otherwise(state)
+    def extend_span(state: Column, edges: Column) -> Column:
+        """Fold a span of ends, then set aside what no later edge reaches: a fold copies its state at every step."""
+        folded = F.aggregate(edges, F.struct(*[state[c].alias(c) for c in ("best", "last", "base")]), extend)
 
-    start = F.struct(*_empty(_EDGE), F.get("edges", F.lit(0)).alias("last"))
-    path = F.aggregate(F.slice("edges", F.lit(2), F.size("edges")), start, extend, lambda s: F.reverse(F.array_append(_whole(s), s["last"])))
-    end = F.struct(F.size("path").alias("at"), *_empty("int"))
-    return lattice.select("hash", "count", "n", path.alias("path")).select("hash", "count", "n", F.aggregate("path", end, back, lambda s: F.reverse(_whole(s))).alias("ids"))
+        def set_aside(s: Column) -> Column:
+            far = F.greatest(F.size(s["best"]) - REACH, F.lit(0))
+            return F.struct(
+                F.array_append(state["done"], F.slice(s["best"], 1, far)).alias("done"),
+                F.slice(s["best"], far + 1, F.lit(REACH)).alias("best"), s["last"].alias("last"), (s["base"] + far).alias("base"),
+            )
+
+        return F.get(F.transform(F.array(folded), set_aside), F.lit(0))
+
+    def back(state: Column, edge: Column) -> Column:
+        return F.when(edge["end"] == state["at"], F.struct((state["at"] - edge["size"]).alias("at"), F.array_append(state["ids"], edge["id"]).alias("ids"))).otherwise(state)
+
+    span_of = lambda end: F.floor((end - 1) / SPAN)
+    spans = F.transform(F.sequence(F.lit(0), span_of(F.col("n"))), lambda i: F.filter("edges", lambda e: span_of(e["end"]) == i))
+    spans = F.when(F.col("n") <= SPAN, F.array("edges")).otherwise(spans)
+    start = F.struct(F.expr(f"cast(array() as array<array<{_EDGE}>>)").alias("done"), F.expr(none).alias("best"), F.expr(f"cast(struct(0, 0, 0, 0d) as {_EDGE})").alias("last"), F.lit(0).alias("base"))
+    path = F.aggregate(spans, start, extend_span, lambda s: F.reverse(F.array_append(F.concat(F.flatten(s["done"]), s["best"]), s["last"])))
+    end = F.struct(F.col("n").alias("at"), F.expr("cast(array() as array<int>)").alias("ids"))
+    steps = F.slice("path", F.lit(1), F.col("n"))  # all but the start
+    return lattice.select("hash", "count", "n", path.alias("path")).select("hash", "count", "n", F.aggregate(steps, end, back, lambda s: F.reverse(s["ids"])).alias("ids"))
 
 
 def _count_words(docs: DataFrame, pieces: Pieces) -> DataFrame:
