@@ -39,7 +39,7 @@ COMMON_BYTES = 96 << 20
 #: Characters from which on a stretch without blanks is cut further, and its words are looked up per block.
 CUT = 64
 #: Characters of texts handled together in a task, and words encoded in one.
-GROUP_CHARS, TASK_WORDS = 4_000_000, 20_000
+GROUP_CHARS, TASK_WORDS = 1_000_000, 20_000
 #: So many characters from a start on tell which lengths a piece there can have.
 HEAD = 4
 #: More places than the longest piece has characters.
@@ -66,10 +66,11 @@ class WordIds(NamedTuple):
         """From a table with ``hash`` and ``ids``."""
         table = table.combine_chunks()
         if not len(table):
-            return cls(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32))
+            return cls(np.zeros(0, np.int64), np.zeros(1, np.int32), np.zeros(0, np.uint8))
         order = np.argsort(table["hash"].to_numpy(), kind="stable")
         lists = table["ids"].combine_chunks().take(pa.array(order))
-        return cls(table["hash"].to_numpy()[order], lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py(), lists.flatten().to_numpy())
+        ids = lists.flatten().to_numpy()
+        return cls(table["hash"].to_numpy()[order], lists.offsets.to_numpy() - lists.offsets[0].as_py(), ids.astype(np.min_scalar_type(ids.max(initial=0))))
 
     def places(self, words: list[str]) -> np.ndarray:
         """Place of each word, or -1."""
@@ -132,7 +133,7 @@ def _substrings(words: DataFrame, pieces: Pieces) -> DataFrame:
             sizes[piece[:HEAD].replace(BLANK, " ")].add(len(piece))
     heads = words.sparkSession.createDataFrame([(head, sorted(found)) for head, found in sizes.items()], "head string, sizes array<int>")
     key, length, longest = ["hash", "count", "n"], F.length("word"), max(map(len, pieces.ids))
-    spans = words.select(F.xxhash64("word").alias("hash"), "count", length.alias("n"), "word", F.explode(F.sequence(F.lit(0), length - 1, F.lit(SPAN))).alias("before"))
+    spans = words.select("hash", "count", length.alias("n"), "word", F.explode(F.sequence(F.lit(0), length - 1, F.lit(SPAN))).alias("before"))
     spans = spans.select(*key, "before", F.substr("word", F.col("before") + 1, F.lit(SPAN + longest)).alias("text"))
     starts = spans.select(*key, "before", "text", F.explode(F.sequence(F.lit(1), F.least(F.lit(SPAN), F.col("n") - F.col("before")))).alias("at"))
     starts = starts.select(*key, (F.col("before") + F.col("at")).alias("start"), F.substr("text", "at", F.lit(longest)).alias("text"))
@@ -142,7 +143,7 @@ def _substrings(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``hash``, ``count``, length ``n`` and ``ids`` for every row of ``words`` (word, count), which must be distinct.
+    """``hash``, ``count``, length ``n`` and ``ids`` for every row of ``words`` (word, hash, count), which must be distinct.
 
     A character that no piece covers has its negative code point for an id.
     """
@@ -221,7 +222,7 @@ def _common(words: DataFrame) -> tuple[WordIds, DataFrame]:
     level = F.floor(F.log2(F.col("count").cast("double")) * 16)  # steps of 4 %, so that there are few levels
     levelled = words.withColumn("level", F.when(F.col("n") < CUT, level).otherwise(-1))
     size, least = 0, 1 << 30
-    for row in levelled.filter("level >= 0").groupBy("level").agg(F.sum(F.size("ids") * 4 + 16).alias("size")).orderBy(F.desc("level")).collect():
+    for row in levelled.filter("level >= 0").groupBy("level").agg(F.sum(F.size("ids") * 4 + 12).alias("size")).orderBy(F.desc("level")).collect():
         size += row["size"]
         if size > COMMON_BYTES:
             break
@@ -259,29 +260,30 @@ def encode(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFram
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.replace(F.col("text").cast("string"), F.lit(BLANK), F.lit(" ")), F.lit("")).alias("text"))
     counts = settle(_count_words(docs, pieces))
     tasks = counts.count() // TASK_WORDS + 1  # few bytes but much work: more tasks than their size suggests
-    words = settle(_with_bytes(encode_words(counts.repartition(tasks, "word"), pieces), pieces))
+    words = settle(_with_bytes(encode_words(counts.withColumn("hash", F.xxhash64("word")).repartition(tasks, "hash"), pieces), pieces))
     common, others = _common(words)
 
     def spelled(batch: pa.RecordBatch | pa.Table, known: list[WordIds], split, spell) -> Iterator[pa.RecordBatch]:
-        ids = pa.array(np.concatenate([x.ids for x in known]), pa.int32())
-        start = np.concatenate([x.ends[:-1] + shift for x, shift in zip(known, np.cumsum([0, *(len(x.ids) for x in known)]))])
-        size = np.concatenate([np.diff(x.ends) for x in known])
         row = 0
         for found, counts in _groups(batch["text"].to_pylist(), split):
-            distinct, place = found.dictionary.to_pylist(), np.full(len(found.dictionary), -1)
-            shift = 0
-            for part in known:
-                at = part.places(distinct)
-                place = np.where((place < 0) & (at >= 0), at + shift, place)
-                shift += len(part.hashes)
-            place = place[found.indices.to_numpy()] if len(found) else np.zeros(0, np.int64)
-            many = size[place]
+            names, index = found.dictionary.to_pylist(), found.indices.to_numpy()
+            ids, start, size = [], np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
+            for part in known:  # the ids of the distinct words, one after another
+                place = part.places(names)
+                at = np.flatnonzero((place >= 0) & (size == 0))
+                first, many = part.ends[place[at]].astype(np.int64), np.diff(part.ends)[place[at]]
+                start[at] = sum(map(len, ids)) + np.cumsum(many) - many
+                size[at] = many
+                ids.append(part.ids[np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)].astype(np.int32))
+            many = size[index]
             ends = np.append(0, np.cumsum(many))
-            inside = np.arange(ends[-1]) - np.repeat(ends[:-1] - start[place], many)
-            lists = pa.ListArray.from_arrays(pa.array(ends[np.append(0, np.cumsum(counts))], pa.int32()), ids.take(pa.array(inside)))
-            columns = {"doc_id": batch["doc_id"][row : row + len(counts)], "ids": lists}
+            values = np.concatenate(ids)[np.arange(ends[-1]) + np.repeat(start[index] - ends[:-1], many)]
+            lists = pa.ListArray.from_arrays(pa.array(ends[np.append(0, np.cumsum(counts))], pa.int32()), values)
+            doc_ids = batch["doc_id"][row : row + len(counts)]
             row += len(counts)
-            yield pa.record_batch({k: v.combine_chunks() if isinstance(v, pa.ChunkedArray) else v for k, v in columns.items()} | ({"text": spell(lists)} if with_text else {}))
+            doc_ids = doc_ids.combine_chunks() if isinstance(doc_ids, pa.ChunkedArray) else doc_ids
+            yield pa.record_batch({"doc_id": doc_ids, "ids": lists} | ({"text": spell(lists)} if with_text else {}))
+        pa.default_memory_pool().release_unused()  # tasks of other stages run in the same process
 
     kinds = "doc_id bigint, ids array<int>" + (", text string" if with_text else "")
     if others.isEmpty():
