@@ -38,8 +38,8 @@ UNDETERMINED = "und"
 LEAST_PHRASE = 0.95
 
 
-def suffix_automaton(text: bytes) -> np.ndarray:
-    """Transitions of the automaton of all substrings: state by byte, -1 for none, 0 the start."""
+def suffix_automaton(text: bytes, code: np.ndarray) -> np.ndarray:
+    """Transitions of the automaton of all substrings: state by ``code`` of the byte, -1 for none, 0 the start."""
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for byte in text:
@@ -64,9 +64,9 @@ def suffix_automaton(text: bytes) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.full((len(following), 256), -1, np.int32)
+    table = np.full((len(following), code.max() + 1), -1, np.int32)
     for state, to in enumerate(following):
-        table[state, list(to)] = list(to.values())
+        table[state, code[list(to)]] = list(to.values())
     return table
 
 
@@ -80,11 +80,10 @@ class Parser:
     """Counts phrases of words against one language's sample."""
 
     def __init__(self, sample: bytes):
-        table = suffix_automaton(sample)
         self.bytes_seen = np.unique(np.frombuffer(sample, np.uint8))
         self.code = np.full(256, len(self.bytes_seen), np.int64)
         self.code[self.bytes_seen] = np.arange(len(self.bytes_seen))
-        self.table = np.pad(table[:, self.bytes_seen], ((0, 0), (0, 1)), constant_values=-1)
+        self.table = suffix_automaton(sample, self.code)  # the last column is for bytes not seen
 
     def _step(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code = self.code[byte]
