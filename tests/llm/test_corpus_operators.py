@@ -132,6 +132,17 @@ def test_class_model_base_scores_are_add_one_counts(spark):
     assert len(class_model.score(docs, model, others).collect()) == len(rows)
 
 
+def test_unseen_words_score_below_seen_ones(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "VOCABULARY", 100)
+    train = [(i, prose(i, 50) + f" once{i}") for i in range(60)]
+    model, others = class_model.train(table(spark, train).select("text"))
+    pick = random.Random(9)
+    letters = " ".join("".join(pick.choices("abcdefghij", k=7)) for _ in range(50))
+    docs = table(spark, [(1, prose(99, 50)), (2, letters), (3, "once3"), (4, "never")]).select("doc_id", "text")
+    found = {r["doc_id"]: r["score"] for r in class_model.score(docs, model, others).collect()}
+    assert found[2] < found[1] and found[4] < found[3]
+
+
 def test_exchange_separates_words_that_alternate():
     bigrams = np.zeros((6, 6))
     bigrams[0:2, 2:4] = bigrams[2:4, 0:2] = 50

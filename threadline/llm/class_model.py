@@ -7,7 +7,8 @@ class after the class before it, times that of the word within its class.
 The most frequent words, at most ``VOCABULARY``, are put into ``CLASSES`` classes by exchange
 clustering: each word in turn moves to the class that gives the training text the highest
 probability.  Their bigrams are counted over all training texts.  All other words form one
-class, in which absolute discounting keeps a share for words never seen.
+class, in which absolute discounting keeps a share for words never seen; each of them gets a small
+part of it, and less than any word that was seen.
 
 Words are told apart by 64-bit hashes.  Counts of up to ``SENT`` frequent words go to every
 task; the rarer words of each document are looked up by a join.
@@ -186,14 +187,16 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     transition = np.log10((between + kinds * follows) / (between.sum(1, keepdims=True) + kinds))
     once, twice = (sum(x[k] for x in levels if x["level"] < least(VOCABULARY)) for k in ("once", "twice"))
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    rare_words = sum(x["words"] for x in levels) - int(frequent.sum())
     rare = float(sum(x["n"] for x in levels) - n[frequent].sum())
     place = np.full(len(words), classes - 2)
     place[frequent] = member[:-2]
     size = np.bincount(member[:-2], n[frequent], classes)
     emission = np.log10(np.where(frequent, n / np.maximum(size[place], 1), (n - discount) / max(rare, 1)))
-    unseen = np.log10(discount * rare_words / rare) if rare else 0.0
     distinct = sum(x["words"] for x in levels) + (ends > 0)
+    # The share kept for unseen words is dealt to so many of them that none beats a word seen once.
+    # Where all words have classes, the class of the others already has about the share of one word.
+    discount = min(discount, 0.99)
+    unseen = np.log10(min(discount, 1 - discount) / 2 / rare if rare else 0.5)
     model = Model(words, n, place, emission, transition, ends, sum(x["n"] for x in levels) + ends, distinct, rare, discount, float(unseen))
     return model, counts.filter(F.col("level") < least(SENT)).select("word", "n")
 
