@@ -37,9 +37,10 @@ def prose(seed, n=120):
 
 
 def test_words_match_a_regular_expression():
-    texts = [x for _, x in ODD] + ["Hello WORLD a-b"]
+    texts = [x for _, x in ODD] + ["Hello WORLD a-b", "ab日本cé です", "日", "ไทย", "é𠀀z", "日本"]
     words = hash_words(pa.array(texts))
-    expected = [re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), x or "")) for x in texts]
+    lone = "\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3000-\u9fff\U00020000-\U0003ffff"
+    expected = [re.findall(rf"[{lone}]|(?:(?![{lone}])[0-9a-z\x80-\U0010ffff])+", re.sub("[A-Z]", lambda m: m[0].lower(), x or "")) for x in texts]
     assert np.diff(words.bounds).tolist() == [len(x) for x in expected]
     assert len(set(words.hashes.tolist())) == len({w for x in expected for w in x})
 
@@ -167,6 +168,36 @@ def test_leaks_are_found_with_a_fifth_of_the_words_edited(spark):
     assert decontamination.find_leaks(table(spark, rows), benchmark.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n", [20, 39, 79, 150, 300])
+def test_leaks_are_found_wherever_the_edits_are(n):
+    pick = random.Random(n)
+    words = lambda k: [f"w{pick.randrange(3000)}" for _ in range(k)]
+    shorter = max(5 * 2**i for i in range(7) if 5 * 2**i <= n)
+    items = [words(n) for _ in range(40)]
+    searcher = decontamination.Searcher([" ".join(x) for x in items + [words(shorter) for _ in range(5)]])
+    edits = n // 5
+    for places in (range(edits), range(0, 2 * edits, 2), range(n // 2, n // 2 + edits), range(n - 2 * edits, n, 2), pick.sample(range(n), edits)):
+        docs = [" ".join([*words(60), *(f"edit{pick.randrange(10**9)}" if i in places else x for i, x in enumerate(item)), *words(60)]) for item in items]
+        found = {(row, item) for row, item, _, _ in searcher.find(pa.array(docs))}
+        assert found <= {(i, i) for i in range(40)} and len(found) >= 36
+
+
+def han(seed, n):
+    """Characters in no meaningful order."""
+    pick = random.Random(seed)
+    return "".join(chr(pick.randrange(0x4E00, 0x5200)) for _ in range(n))
+
+
+def test_texts_without_blanks_are_compared_by_character(spark):
+    item = han(1, 60)
+    edited = item[:20] + "一" + item[21:]
+    docs = table(spark, [(1, han(2, 200) + item + han(3, 200)), (2, han(4, 400)), (3, han(5, 100) + edited), (4, han(4, 399) + "一")])
+    leaks = decontamination.find_leaks(docs, table(spark, [(7, item)], "item_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks) == [(1, 7), (3, 7)]
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {1: 1, 2: 2, 3: 3, 4: 2}
+
+
 def test_best_match_is_the_least_edit_distance():
     pick = random.Random(4)
     for _ in range(200):

@@ -4,14 +4,16 @@ Edit distance is hard to index, Hamming distance is not.  A CGK walk turns a wor
 into one of fixed length: at every step it writes the current word and, by a random bit of
 that word, stays or moves on.  Sequences with few edits then agree in most places.  A few
 places, drawn at random, form the key of a hash table; many walks and draws together miss
-almost no passage.
+almost no passage.  Half of the walks go backwards from a passage's last word, so that edits
+gathered at either end leave the others a clean run.
 
 Every window of a document is a candidate, but most are ruled out first without loss: an
 item with ``d`` edited words keeps all but ``2 d`` of its word pairs, so windows with fewer
 of the benchmark's pairs hold no item.  What the keys find is verified by edit distance over
 words, which alone decides.
 
-Words are runs of letters and digits with capitals folded.  Items of fewer than
+Words are runs of letters and digits with capitals folded, or single characters of scripts
+without blanks.  Items of fewer than
 ``LEAST_WORDS`` words say nothing about a leak and are not searched.  Null and empty texts
 match nothing; repeated documents and items are reported each.
 """
@@ -31,7 +33,7 @@ from threadline.llm.words import hash_words, mix
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.2
 LEAST_WORDS = 5
-#: Walks, draws from each, and places in a draw.
+#: Walks, every second one backwards, draws from each, and places in a draw.
 WALKS, DRAWS, PLACES = 6, 12, 3
 #: Benchmark text searched for in one pass over the documents; a larger benchmark takes more passes.
 PASS_BYTES = 64 << 20
@@ -52,6 +54,11 @@ def embed(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, steps: int,
     return out
 
 
+def _view(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequences as ``walk`` reads them: every second walk from their end."""
+    return (words[::-1], len(words) - stops, len(words) - starts) if walk % 2 else (words, starts, stops)
+
+
 def _keys(embedded: np.ndarray, walk: int) -> np.ndarray:
     """One row of keys per draw."""
     places = np.random.default_rng([walk, len(embedded)]).integers(0, len(embedded), (DRAWS, PLACES))
@@ -102,7 +109,7 @@ class Searcher:
 
     def __init__(self, texts: list[str]):
         words = hash_words(pa.array(texts, pa.large_string()))
-        lengths = np.diff(words.bounds)
+        self.lengths = lengths = np.diff(words.bounds)
         self.items = [words.hashes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
         inside = np.flatnonzero(words.rows()[:-1] == words.rows()[1:]) if len(words.hashes) else np.zeros(0, np.int64)
         pairs = np.unique(_pairs(words.hashes)[inside]) if len(inside) else np.zeros(0, np.uint64)
@@ -117,27 +124,32 @@ class Searcher:
             steps = int(n.min() * 1.5)
             keys, owners = [], []
             for walk in range(WALKS):
-                for row in _keys(embed(words.hashes, words.bounds[members], words.bounds[members + 1], steps, walk), walk):
+                view = _view(words.hashes, words.bounds[members], words.bounds[members + 1], walk)
+                for row in _keys(embed(*view, steps, walk), walk):
                     order = np.argsort(row)
                     keys.append(row[order])
                     owners.append(members[order])
             self.groups.append(_Group(int(n.min()), int(n.max()), steps, keys, owners, int((n - 1 - 2 * (n * EDITS).astype(int)).min())))
 
-    def _candidates(self, group: _Group, words: np.ndarray, stops: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window starts and items that share a key."""
-        n = np.arange(len(words))
-        ends = np.minimum(n + int(group.longest * (1 + EDITS)), stops)
-        starts = np.flatnonzero(before[np.maximum(ends - 1, n)] - before[n] >= max(1, group.least_pairs))
+    def _candidates(self, group: _Group, words: np.ndarray, begins: np.ndarray, stops: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows that share a key with an item start, if they are as long as the item, and the items."""
+        n, reach = np.arange(len(words)), int(group.longest * (1 + EDITS))
+        held = before[np.maximum(np.minimum(n + reach, stops) - 1, n)] - before[n], before[n] - before[np.maximum(n + 1 - reach, begins)]
         found = []
-        for at in (starts[i : i + 65536] for i in range(0, len(starts), 65536)):
-            for walk in range(WALKS):
-                for draw, row in enumerate(_keys(embed(words, at, stops[at], group.steps, walk), walk)):
-                    keys, items = group.keys[walk * DRAWS + draw], group.items[walk * DRAWS + draw]
-                    low, high = np.searchsorted(keys, row), np.searchsorted(keys, row, "right")
-                    hit = np.flatnonzero(high > low)
-                    many = high[hit] - low[hit]
-                    offset = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                    found.append(np.unique(np.stack([np.repeat(at[hit], many), items[np.repeat(low[hit], many) + offset]]), axis=1))
+        for back in (0, 1):  # windows from each place, and up to each place
+            places = np.flatnonzero(held[back] >= max(1, group.least_pairs))
+            for at in (places[i : i + 65536] for i in range(0, len(places), 65536)):
+                for walk in range(back, WALKS, 2):
+                    view = _view(words, begins[at] if back else at, at + 1 if back else stops[at], walk)
+                    for draw, row in enumerate(_keys(embed(*view, group.steps, walk), walk)):
+                        keys, items = group.keys[walk * DRAWS + draw], group.items[walk * DRAWS + draw]
+                        low, high = np.searchsorted(keys, row), np.searchsorted(keys, row, "right")
+                        hit = np.flatnonzero(high > low)
+                        many = high[hit] - low[hit]
+                        item = items[np.repeat(low[hit] - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                        start = np.repeat(at[hit], many)
+                        start = np.maximum(start + 1 - self.lengths[item], begins[start]) if back else start
+                        found.append(np.unique(np.stack([start, item]), axis=1))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
         return pairs[0], pairs[1]
 
@@ -147,11 +159,11 @@ class Searcher:
         if not len(text.hashes):
             return
         rows = text.rows()
-        stops = text.bounds[rows + 1]
+        begins, stops = text.bounds[rows], text.bounds[rows + 1]
         shared = self.pairs[(_pairs(text.hashes) >> self.shift).astype(np.int64)] & (rows[:-1] == rows[1:])
         before = np.concatenate([[0], np.cumsum(shared)])
         for group in self.groups:
-            starts, items = self._candidates(group, text.hashes, stops, before)
+            starts, items = self._candidates(group, text.hashes, begins, stops, before)
             order = np.lexsort((starts, rows[starts], items))
             starts, items = starts[order], items[order]
             reach = int(group.longest * (1 + EDITS))

@@ -1,7 +1,8 @@
 """Words of a column of texts as 64-bit hashes, computed on whole Arrow batches.
 
 A word is a maximal run of bytes of one alphabet; ASCII capitals are folded to
-lower case.  The hash is a polynomial over the bytes, taken from running sums, so
+lower case.  In the alphabet of letters and digits, characters of scripts that put no
+blanks between words are words of their own.  The hash is a polynomial over the bytes, taken from running sums, so
 that no Python loop runs over words.  Two different words share a hash with a
 probability of about one in 2**58.
 """
@@ -23,6 +24,8 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 #: ASCII letters and digits, and every character outside ASCII.
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = True
+#: First two UTF-8 bytes, from and to, of Thai and Lao, Burmese, Khmer, kana and Han, and rarer Han characters.
+_UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0BF))
 
 
 class Words(NamedTuple):
@@ -63,6 +66,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets
 
 
+def _lone_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of unspaced scripts start and end."""
+    lead = np.flatnonzero(data >= 0xE0)
+    code = data[lead].astype(np.int64) << 8 | data[lead + 1]
+    at = lead[np.any([(code >= low) & (code <= high) for low, high in _UNSPACED], axis=0)]
+    return at, at + 3 + (data[at] >= 0xF0)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base & (2**64 - 1), np.uint64)
     out[:1] = 1
@@ -96,6 +107,12 @@ def hash_words(column: pa.Array | pa.ChunkedArray, alphabet: np.ndarray = ALPHAN
         rows = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, end)] - at  # rows that start inside
         first[rows] = inside[rows]
         last[rows - 1] = inside[rows - 1]
+        if alphabet is ALPHANUMERIC:
+            lone, after = _lone_characters(part)
+            first[lone] = last[after - 1] = True
+            last[lone[lone > 0] - 1] = inside[lone[lone > 0] - 1]
+            after = after[after < len(part)]
+            first[after] = inside[after]
         begin, close = np.flatnonzero(first), np.flatnonzero(last) + 1
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_byte_values[part] * _up[: len(part)], out=total[1:])
