@@ -144,6 +144,25 @@ def test_unseen_words_score_below_seen_ones(spark, monkeypatch):
     assert found[2] < found[1] and found[4] < found[3]
 
 
+def test_rarer_words_join_the_class_of_words_in_the_same_places(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "VOCABULARY", 8)
+    pick = random.Random(2)
+    nouns, verbs = (["n0", "n1", "n2", "n3"], ["v0", "v1", "v2", "v3"])
+    rare = {f"rare{kind}{i}": kind for kind in "nv" for i in range(20)}
+    texts = [" ".join(f"{pick.choice(nouns)} {pick.choice(verbs)}" for _ in range(30)) for _ in range(200)]
+    texts += [f"n0 {w} n1 v2" if kind == "v" else f"v0 {w} v1 n2" for w, kind in rare.items() for _ in range(6)] + ["seldom"]
+    model, others = class_model.train(spark.createDataFrame([(x,) for x in texts], "text string"), classes=2)
+    classes = lambda words: model.classes[np.searchsorted(model.words, hash_words(pa.array([" ".join(words)])).hashes.view(np.int64))].tolist()
+    noun, verb = classes(["n0", "v0"])
+    assert noun != verb and classes(nouns + verbs) == [noun] * 4 + [verb] * 4
+    assert classes(rare) == [noun if kind == "n" else verb for kind in rare.values()]
+    assert classes(["seldom"]) == [2]
+    # the words of each class and their probabilities
+    for kind in (noun, verb):
+        assert sum(10 ** model.emission[model.classes == kind]) == pytest.approx(1)
+    assert (10**model.transition).sum(1) == pytest.approx(1)
+
+
 def test_exchange_separates_words_that_alternate():
     bigrams = np.zeros((6, 6))
     bigrams[0:2, 2:4] = bigrams[2:4, 0:2] = 50

@@ -6,12 +6,15 @@ class after the class before it, times that of the word within its class.
 
 The most frequent words, at most ``VOCABULARY``, are put into ``CLASSES`` classes by exchange
 clustering: each word in turn moves to the class that gives the training text the highest
-probability.  Their bigrams are counted over all training texts.  All other words form one
-class, in which absolute discounting keeps a share for words never seen; each of them gets a small
-part of it, and less than any word that was seen.
+probability.  Every other word seen ``LEAST_COUNT`` times then joins the class that fits its
+neighbours best, each word by itself, so that the classed vocabulary grows with the corpus.
+All bigrams are counted over all training texts.
 
-Words are told apart by 64-bit hashes.  Counts of up to ``SENT`` frequent words go to every
-task; the rarer words of each document are looked up by a join.
+The words left form one class, in which absolute discounting keeps a share for words never
+seen; each of them gets a small part of it, and less than any word that was seen.
+
+Words are told apart by 64-bit hashes.  Counts and classes of up to ``SENT`` frequent words go
+to every task.  Words beyond these have no class of their own; they are looked up by a join.
 
 Null and empty texts consist of the end token.  Repeated rows are scored, and learnt, each.
 Without training texts all scores are those of an even choice.
@@ -31,6 +34,7 @@ from threadline.llm.words import NOT_SPACE, hash_words
 from threadline.runtime import settle
 
 VOCABULARY, CLASSES, SWEEPS = 2000, 50, 5
+LEAST_COUNT = 5
 SENT = 400_000
 #: Rows handled together in a task.
 PART = 2048
@@ -63,7 +67,7 @@ def _with_ends(bounds: np.ndarray, values: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, np.append(0, bounds[1:]), end)
 
 
-def word_classes(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_classes(texts: DataFrame, known: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """Class of each of the ``known`` words, of other words (last but one) and of ends (last), and the bigrams of classes.
 
     The bigrams of words are counted over all texts.  There are at most
@@ -83,7 +87,7 @@ def word_classes(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.nd
         for batch in batches:
             bigrams[batch["pair"].to_numpy()] = batch["n"].to_numpy()
         bigrams = bigrams.reshape(size, size)
-        member = exchange(bigrams)
+        member = exchange(bigrams, classes)
         yield pa.record_batch({"member": [member], "between": [_between(bigrams, member).ravel()]})
 
     pairs = texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -94,6 +98,66 @@ def word_classes(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.nd
     return member, np.array(found["between"]).reshape(member[-1] + 1, -1)
 
 
+def _kinds(texts: pa.Array, words: np.ndarray, classes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place in ``words`` and class of each token, ends included; ``size`` counts the classes."""
+    found = hash_words(texts, NOT_SPACE)
+    at = _numbers(found.hashes.view(np.int64), words)
+    return _with_ends(found.bounds, at, len(words)), _with_ends(found.bounds, np.append(classes, size - 2)[at], size - 1)
+
+
+def fitting_classes(texts: DataFrame, words: np.ndarray, classes: np.ndarray, wanted: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """``classes`` of ``words``, where each of the ``wanted`` ones gets the class that makes its neighbours likeliest."""
+    size = len(between)
+    steps = np.log2((between + 1) / (between.sum(1, keepdims=True) + size))
+    fit = steps[:, None, :-2] + steps.T[None, :, :-2] - np.log2(np.maximum(between.sum(0)[:-2], 1))  # class before, class after, own class
+    fit = np.round(fit.reshape(size * size, -1) * 2**16)  # whole numbers, so that sums do not depend on their order
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, kinds = _kinds(batch["text"], words, classes, size)
+            inner = np.flatnonzero(np.append(wanted, False)[at[1:-1]]) + 1
+            code, n = np.unique((at[inner] * size + kinds[inner - 1]) * size + kinds[inner + 1], return_counts=True)
+            yield pa.record_batch({"word": (code // size**2).astype(np.int32), "around": (code % size**2).astype(np.int32), "n": n.astype(np.int32)})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = np.zeros(0, np.int32), np.zeros((0, fit.shape[1]))  # a word may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            word = batch["word"].to_numpy()
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            sums = np.add.reduceat(fit[batch["around"].to_numpy()] * batch["n"].to_numpy()[:, None], starts)
+            word = word[starts]
+            if len(last) and last[0] == word[0]:
+                sums[0] += held[0]
+            else:
+                word, sums = np.append(last, word), np.concatenate([held, sums])
+            last, held = word[-1:], sums[-1:]
+            yield pa.record_batch({"word": word[:-1], "class": sums[:-1].argmax(1).astype(np.int32)})
+        yield pa.record_batch({"word": last, "class": held.argmax(1).astype(np.int32)})
+
+    around = texts.select("text").mapInArrow(neighbours, "word int, around int, n int")
+    found = around.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word int, class int").toPandas()  # at most SENT rows
+    out = classes.copy()
+    out[found["word"].to_numpy()] = found["class"].to_numpy()
+    return out
+
+
+def class_bigrams(texts: DataFrame, words: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` classes follows each other one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, kinds = _kinds(batch["text"], words, classes, size)
+            pair, n = np.unique(kinds[:-1] * size + kinds[1:], return_counts=True)
+            yield pa.record_batch({"pair": pair, "n": n})
+
+    found = texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size * size)
+    out[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy()
+    return out.reshape(size, size)
+
+
 def _between(bigrams: np.ndarray, member: np.ndarray) -> np.ndarray:
     """Bigrams of classes from those of words."""
     belongs = np.equal.outer(member, np.arange(member[-1] + 1)).astype(float)
@@ -162,7 +226,7 @@ class Model(NamedTuple):
         return np.log10((n + 1) / (self.tokens + self.distinct + 1))
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
+def train(texts: DataFrame, classes: int = CLASSES) -> tuple[Model, DataFrame]:
     """Fit the model to ``texts``; returns it with the stored counts of the words it leaves out."""
     counts = settle(word_counts(texts).withColumn("level", _level(F.col("n"))))
     levels = counts.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).orderBy(F.desc("level")).collect()
@@ -180,24 +244,29 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
 
     sent = counts.filter(F.col("level") >= least(SENT)).orderBy("word").toPandas()  # at most SENT rows
     words, n, frequent = sent["word"].to_numpy(np.int64), sent["n"].to_numpy(np.int64), sent["level"].to_numpy(np.int64) >= least(VOCABULARY)
-    member, between = word_classes(texts, words[frequent])
+    member, between = word_classes(texts, words[frequent], classes)
     classes = len(between)
+    place = np.full(len(words), classes - 2)
+    place[frequent] = member[:-2]
+    classed = frequent | (frequent.any() & (n >= LEAST_COUNT))  # without any classes there is none to join
+    if not np.array_equal(classed, frequent):
+        place = fitting_classes(texts, words, place, classed & ~frequent, between)
+        between = class_bigrams(texts, words, place, classes)
     follows = (between.sum(0) + 1) / (between.sum() + classes)
     kinds = (between > 0).sum(1, keepdims=True) + 1  # Witten-Bell: the more classes follow, the more others may
     transition = np.log10((between + kinds * follows) / (between.sum(1, keepdims=True) + kinds))
-    once, twice = (sum(x[k] for x in levels if x["level"] < least(VOCABULARY)) for k in ("once", "twice"))
+    all_words = sum(x["n"] for x in levels)
+    once, twice = (sum(x[k] for x in levels) - np.count_nonzero(n[classed] == i) for i, k in ((1, "once"), (2, "twice")))
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    rare = float(sum(x["n"] for x in levels) - n[frequent].sum())
-    place = np.full(len(words), classes - 2)
-    place[frequent] = member[:-2]
-    size = np.bincount(member[:-2], n[frequent], classes)
-    emission = np.log10(np.where(frequent, n / np.maximum(size[place], 1), (n - discount) / max(rare, 1)))
+    rare = float(all_words - n[classed].sum())
+    size = np.bincount(place[classed], n[classed], classes)
+    emission = np.log10(np.where(classed, n / np.maximum(size[place], 1), (n - discount) / max(rare, 1)))
     distinct = sum(x["words"] for x in levels) + (ends > 0)
     # The share kept for unseen words is dealt to so many of them that none beats a word seen once.
     # Where all words have classes, the class of the others already has about the share of one word.
     discount = min(discount, 0.99)
     unseen = np.log10(min(discount, 1 - discount) / 2 / rare if rare else 0.5)
-    model = Model(words, n, place, emission, transition, ends, sum(x["n"] for x in levels) + ends, distinct, rare, discount, float(unseen))
+    model = Model(words, n, place, emission, transition, ends, all_words + ends, distinct, rare, discount, float(unseen))
     return model, counts.filter(F.col("level") < least(SENT)).select("word", "n")
 
 

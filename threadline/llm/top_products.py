@@ -115,7 +115,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                     "score": np.concatenate([x for _, x in found]).astype(np.int64),
                 })
 
-    asked = settle(packed(queries.dropDuplicates(["vec_id"]), QUERY_BLOCK, False).select("ids", "v").withColumn("block", F.row_number().over(Window.orderBy("ids"))))  # one row per QUERY_BLOCK queries
+    asked = settle(packed(queries.dropDuplicates(["vec_id"]), QUERY_BLOCK, False).select("ids", "v").withColumn("at", F.monotonically_increasing_id()))
+    numbers = asked.select("at", F.row_number().over(Window.orderBy("at")).alias("block"))  # one number per QUERY_BLOCK queries
+    asked = asked.join(numbers, "at")
     blocks = packed(vectors, BLOCK, True).withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(max(1, asked.count())))))
     meetings = blocks.join(asked.select("block", F.col("ids").alias("q_ids"), F.col("v").alias("q_v")), "block")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
