@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from threadline.llm import class_model, decontamination, jobs, language, lattice, near_duplicates, token_counts, token_files, top_products, toxicity, url_reputation
-from threadline.llm.words import hash_words
+from threadline.llm.words import hash_words, text_parts
 from threadline.runtime import new_run_dir
 
 LONG = "x" * 20_000
@@ -36,6 +36,16 @@ def prose(seed, n=120):
     return " ".join(pick.choice("amber birch cedar delta ember flint grove haven inlet jetty knoll larch".split()) + str(pick.randrange(40)) for _ in range(n))
 
 
+def test_text_parts_hold_all_rows_in_order():
+    texts = ["ab", None, "", "a long text", "é", "abc", "", "x"]
+    batch = pa.record_batch({"doc_id": list(range(8)), "text": pa.array(texts, pa.string())})
+    for given in ([batch], [batch.slice(2, 5)], [batch.slice(0, 0)], []):
+        for most in (1, 4, 100):
+            parts = list(text_parts(given, most))
+            assert [r for p in parts for r in p.to_pylist()] == [r for b in given for r in b.to_pylist()]
+            assert all(len(p) == 1 or sum(len((x or "").encode()) for x in p["text"].to_pylist()) <= most for p in parts)
+
+
 def test_words_match_a_regular_expression():
     texts = [x for _, x in ODD] + ["Hello WORLD a-b", "ab日本cé です", "日", "ไทย", "é𠀀z", "日本"]
     words = hash_words(pa.array(texts))

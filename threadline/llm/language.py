@@ -7,7 +7,7 @@ length in every language, so that a language with a tiny sample, in which most b
 phrases of their own, does not get them cheaper than others.
 
 Words are parsed with the blanks around them and phrases end with them, so each distinct
-word is parsed once a batch, all words side by side.  Words over ``LONGEST`` bytes are
+word is parsed once a part of a batch, all words side by side.  Words over ``LONGEST`` bytes are
 parsed in parts of that length.  Texts are always read whole.
 
 The samples hold at most ``SAMPLE_DOCS`` documents and ``SAMPLE_BYTES`` bytes a language.
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadline.llm.words import Words, hash_words
+from threadline.llm.words import Words, hash_words, text_parts
 
 SAMPLE_DOCS, SAMPLE_BYTES = 64, 32_768
 LONGEST = 48
@@ -161,7 +161,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(samples)
-        for batch in batches:
+        for batch in text_parts(batches):
             lang, share, size = identifier(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(lang, pa.string()), "score": share, "phrase_bytes": size})
 
@@ -177,7 +177,7 @@ def keep_known(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(samples)
-        for batch in batches:
+        for batch in text_parts(batches):
             lang, _, size = identifier(batch["text"])
             yield batch.filter(pa.array((lang != UNDETERMINED) & (size >= LEAST_PHRASE), pa.bool_()))
 

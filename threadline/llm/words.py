@@ -9,6 +9,7 @@ probability of about one in 2**58.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ import pyarrow as pa
 
 #: Bytes hashed at once; small enough for the temporary arrays to stay in cache.
 SEGMENT = 1 << 17
+#: Bytes of text handled together in a task: temporary arrays take some twenty times as much.
+PART_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C55
 
 #: Everything but the six ASCII white-space characters.
@@ -66,6 +69,16 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets
 
 
+def text_parts(batches: Iterable[pa.RecordBatch], most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with at most ``most`` bytes in ``text``, or a single row."""
+    for batch in batches:
+        offsets, at = text_bytes(batch["text"])[1], 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _lone_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where characters of unspaced scripts start and end."""
     lead = np.flatnonzero(data >= 0xE0)
