@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadline.llm.words import NOT_SPACE, hash_words
+from threadline.llm.words import NOT_SPACE, hash_words, text_parts
 from threadline.runtime import settle
 
 VOCABULARY, CLASSES, SWEEPS = 2000, 50, 5
@@ -49,7 +49,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (its hash) and ``n``, summed in each task before anything moves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             word, n = np.unique(hash_words(batch["text"], NOT_SPACE).hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"word": word, "n": n})
 
@@ -76,7 +76,7 @@ def word_classes(texts: DataFrame, known: np.ndarray, classes: int = CLASSES) ->
     size = len(known) + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             words = hash_words(batch["text"], NOT_SPACE)
             at = _with_ends(words.bounds, _numbers(words.hashes.view(np.int64), known), size - 1)
             pair, n = np.unique(at[:-1] * size + at[1:], return_counts=True)
@@ -113,7 +113,7 @@ def fitting_classes(texts: DataFrame, words: np.ndarray, classes: np.ndarray, wa
     fit = np.round(fit.reshape(size * size, -1) * 2**16)  # whole numbers, so that sums do not depend on their order
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             at, kinds = _kinds(batch["text"], words, classes, size)
             inner = np.flatnonzero(np.append(wanted, False)[at[1:-1]]) + 1
             code, n = np.unique((at[inner] * size + kinds[inner - 1]) * size + kinds[inner + 1], return_counts=True)
@@ -147,7 +147,7 @@ def class_bigrams(texts: DataFrame, words: np.ndarray, classes: np.ndarray, size
     """How often each of ``size`` classes follows each other one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             _, kinds = _kinds(batch["text"], words, classes, size)
             pair, n = np.unique(kinds[:-1] * size + kinds[1:], return_counts=True)
             yield pa.record_batch({"pair": pair, "n": n})
