@@ -22,7 +22,7 @@ from threadline.operators import frontier as FR
 from threadline.operators import posts as P
 from threadline.operators import quality as Q
 from threadline.operators import search as S
-from threadline.operators import importance, spelling
+from threadline.operators import crawl_plan, importance, phrase_search, spelling
 from threadline.operators.corpus import merge_rounds, read_corpus, round_from_shard
 from threadline.plans import crawl as C
 from threadline.plans import params
@@ -40,6 +40,7 @@ N_POSTS = 3
 N_SUBMISSIONS = 3
 DOCUMENTED_N_POSTS = 1000
 TOP_K = 10
+CRAWL_BUDGET = 100
 #: Rounds of the memoryless crawl, which can cycle for ever.
 UNPRUNED_ROUNDS = 4
 #: Round after which the resumable crawl is stopped and started again.
@@ -236,6 +237,13 @@ def run_pending_frontier(spark, tables_dir):
     return FR.pending_frontier(current_frontier(spark, tables_dir), visited)
 
 
+def run_crawl_plan(spark, tables_dir):
+    """The unvisited communities that together lead to the most authors not yet looked up."""
+    subs = _t(spark, tables_dir, "submissions").join(run_load_visited(spark, tables_dir), "community", "left_anti")
+    authors = P.top_post_authors(subs, DOCUMENTED_N_POSTS).where(A.named()).select("community", "author").distinct()
+    return crawl_plan.crawl_plan(authors.join(run_load_author_cache(spark, tables_dir), "author", "left_anti"), CRAWL_BUDGET)
+
+
 def run_pending_seeds(spark, tables_dir):
     """Arrived seeds not yet visited, with first arrival and arrival count."""
     feed = _t(spark, tables_dir, "seed_feed")
@@ -346,6 +354,11 @@ def run_search_requests_top10(spark, tables_dir):
     return S.search_batch(archive_index(spark, tables_dir), _t(spark, tables_dir, "search_requests"), TOP_K)
 
 
+def run_phrase_search(spark, tables_dir):
+    """The best posts for every request that quotes a phrase."""
+    return phrase_search.phrase_search(archive_index(spark, tables_dir), _t(spark, tables_dir, "search_requests"), TOP_K)
+
+
 def run_search_hit_counts(spark, tables_dir):
     return S.hit_counts(archive_index(spark, tables_dir), _t(spark, tables_dir, "search_requests"))
 
