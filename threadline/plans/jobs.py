@@ -24,6 +24,7 @@ from threadline.operators import quality as Q
 from threadline.operators import search as S
 from threadline.operators import crawl_plan, importance, phrase_search, spelling
 from threadline.operators.corpus import merge_rounds, read_corpus, round_from_shard
+from threadline.operators.seeds import covering_seeds
 from threadline.plans import crawl as C
 from threadline.plans import params
 from threadline.plans.index_store import IndexStore
@@ -125,6 +126,12 @@ def run_community_importance(spark, tables_dir):
     return importance.community_importance(subs.select("community").distinct(), _graph_edges(subs))
 
 
+def run_covering_seeds(spark, tables_dir):
+    """The fewest seeds from which a crawl reaches the whole archive."""
+    subs = _t(spark, tables_dir, "submissions")
+    return covering_seeds(subs.select("community").distinct(), _graph_edges(subs))
+
+
 def run_community_keywords(spark, tables_dir):
     """The terms that set each community's posts apart from the archive."""
     return K.community_keywords(P.dedup_posts(_t(spark, tables_dir, "submissions")), TOP_K)
