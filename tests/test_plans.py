@@ -30,6 +30,21 @@ def test_top_posts_look_up_bodies_without_shuffling_the_archive(spark, tables):
     assert "BroadcastHashJoin" in text
 
 
+def test_many_top_posts_filter_the_archive_by_score_before_the_shuffle(spark, tables, monkeypatch):
+    subs = read_table(spark, tables, "submissions")
+    expected = sorted(P.top_posts(subs, 3).collect(), key=str)
+    monkeypatch.setattr(P, "BROADCAST_KEY_ROWS", 10)
+    found = P.top_posts(subs, 3)
+    assert sorted(found.collect(), key=str) == expected
+    text = plan(found)
+    # A plan prints its inputs last: scores are compared below the shuffle of the texts.
+    assert text.index("_lowest") > text.index("Exchange hashpartitioning(community")
+    kept = P._above_lowest(subs, P.top_post_keys(subs, 3)).count()
+    assert len(expected) <= kept < subs.count()
+    monkeypatch.setattr(P, "BROADCAST_COMMUNITIES", 10)
+    assert sorted(P.top_posts(subs, 3).collect(), key=str) == expected
+
+
 def test_recent_submissions_filter_authors_before_the_shuffle(spark, tables):
     subs = read_table(spark, tables, "submissions")
     authors = A.distinct_authors(P.top_posts(subs, 3))

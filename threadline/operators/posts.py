@@ -23,6 +23,8 @@ SUBMISSION_COLUMNS = POST_FIELDS + ["created_at"]
 #: looked up in the archive (a few narrow columns each, about 100 MB).
 #: Above it the lookup is a shuffle join.
 BROADCAST_KEY_ROWS = 1_000_000
+#: Largest number of communities whose lowest kept scores are sent to every task.
+BROADCAST_COMMUNITIES = 2_000_000
 
 
 def project_posts(submissions: DataFrame) -> DataFrame:
@@ -80,6 +82,18 @@ def top_post_keys(submissions: DataFrame, n_posts: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= n_posts).select("community", "rank", "id", "score")
 
 
+def _above_lowest(submissions: DataFrame, keys: DataFrame) -> DataFrame:
+    """The submissions that score no less than the lowest of ``keys`` in their community, filtered at the scan.
+
+    A null score is the lowest.  With over :data:`BROADCAST_COMMUNITIES` communities nothing is filtered.
+    """
+    score = F.coalesce("score", F.lit(-(2**63)))
+    lowest = settle(keys.groupBy("community").agg(F.min(score).alias("_lowest")))
+    if lowest.count() > BROADCAST_COMMUNITIES:
+        return submissions
+    return submissions.join(F.broadcast(lowest), "community").where(score >= F.col("_lowest")).drop("_lowest")
+
+
 def attach_bodies(
     keys: DataFrame,
     submissions: DataFrame,
@@ -92,14 +106,19 @@ def attach_bodies(
     several copies share it, one whole copy is kept.  The keys are settled
     and, when their count is within :data:`BROADCAST_KEY_ROWS`, broadcast,
     so the archive is scanned in place and only the matching rows are
-    shuffled; past that bound both sides are shuffled on (community, id).
+    shuffled; past that bound both sides are shuffled on (community, id),
+    the archive without the rows below the lowest kept score of their community.
     A caller that knows a bound on the keys passes it as ``max_keys``; within
     the limit the keys are then broadcast without being counted first.
     """
     if max_keys is not None and max_keys <= BROADCAST_KEY_ROWS:
         keys = F.broadcast(keys)
     else:
-        keys = broadcast_if_small(settle(keys), BROADCAST_KEY_ROWS)
+        keys = settle(keys)
+        if keys.count() <= BROADCAST_KEY_ROWS:
+            keys = F.broadcast(keys)
+        else:
+            submissions = _above_lowest(submissions, keys)
     extra = [c for c in keys.columns if c not in ("community", "id", "score")]
     k = keys.withColumnRenamed("score", "_best_score")
     copies = submissions.join(k, ["community", "id"]).where(
