@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from threadline.operators.spelling import suggest_spellings
 
 
@@ -46,3 +48,11 @@ def test_requests_count_once_per_word(spark):
     asked = requests(spark, ["Sparc sparc!", '"SPARC" lake', "lake", None, "", "?!", "qqqqqq"])
     found = suggest_spellings(asked, index_terms(spark, {"spark": 2, "spare": 9, "lake": 1})).collect()
     assert sorted(map(tuple, found)) == [("qqqqqq", None, None, 1), ("sparc", "spare", 1, 2)]
+
+
+def test_indexed_terms_are_computed_once(spark):
+    requests = spark.createDataFrame([("sparc",)], "query_text string")
+    terms = spark.createDataFrame([("spark",)], "word string").groupBy(F.upper("word").alias("upper")).agg(F.count("*").alias("df"))
+    found = suggest_spellings(requests, terms.select(F.lower("upper").alias("term"), "df"))
+    assert [r["suggestion"] for r in found.collect()] == ["spark"]
+    assert "upper(" not in found._jdf.queryExecution().executedPlan().toString()

@@ -74,6 +74,7 @@ def suggest_spellings(requests: DataFrame, terms: DataFrame) -> DataFrame:
     The nearest term is suggested, of equally near ones the one in most documents, then the
     first by name; null if none is near enough.
     """
+    terms = settle(terms)  # read twice below
     asked = requests.select(F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("word"))
     counts = asked.groupBy("word").agg(F.count(F.lit(1)).alias("requests"))
     missing = settle(counts.join(terms.select(F.col("term").alias("word")), "word", "left_anti"))
