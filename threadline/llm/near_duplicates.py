@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from threadline.llm.components import components
 from threadline.llm.words import Words, hash_words, mix, sequences
-from threadline.runtime import broadcast_if_small, settle
+from threadline.runtime import broadcast_if_small, rows_per_batch, settle
 
 SHINGLE, SIMILARITY = 5, 0.8
 TABLES, PICKS, LEADERS = 12, 3, 6
@@ -253,6 +253,11 @@ def _compare_rest(members: DataFrame, docs: DataFrame, roots: DataFrame) -> Data
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id of its group, for every row of ``docs`` (doc_id, text)."""
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
+    with rows_per_batch(docs.sparkSession, 2 * BLOCK):
+        return _groups(docs)
+
+
+def _groups(docs: DataFrame) -> DataFrame:
     sketched = settle(_sketched(docs))
     copies = settle(sketched.groupBy("same", "same2").agg(F.min("doc_id").alias("first")))
     texts = settle(sketched.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "size", "sketch").dropDuplicates(["doc_id"]))
