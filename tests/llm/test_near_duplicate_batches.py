@@ -1,5 +1,6 @@
 """Texts reach Python workers in small batches."""
 
+from threadline.llm import jobs, lattice
 from threadline.llm import near_duplicates as N
 
 ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -18,3 +19,17 @@ def test_texts_are_sent_in_small_batches(spark, monkeypatch):
     groups = N.near_duplicate_groups(docs)
     assert spark.conf.get(ROWS) == before and seen and max(seen) <= 2 * N.BLOCK
     assert sorted(map(tuple, groups.collect())) == [(1, 1), (2, 1), (3, 3)]
+
+
+def test_words_are_counted_and_encoded_in_small_batches(spark, monkeypatch):
+    before, seen, settle = spark.conf.get(ROWS), [], lattice.settle
+
+    def noted(df):
+        seen.append(int(spark.conf.get(ROWS)))
+        return settle(df)
+
+    monkeypatch.setattr(lattice, "settle", noted)
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id bigint, text string")
+    encoded = lattice.encode(docs, jobs.pieces(), with_text=True)
+    assert spark.conf.get(ROWS) == before and seen and max(seen) <= lattice.BATCH_ROWS
+    assert sorted((r["doc_id"], r["text"]) for r in encoded.collect()) == [(1, "one two three"), (2, "")]

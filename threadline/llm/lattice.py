@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.llm.pieces import BLANK, Pieces
-from threadline.runtime import settle
+from threadline.runtime import rows_per_batch, settle
 
 BLOCK_BYTES = 8 << 20
 COMMON_BYTES = 96 << 20
@@ -40,6 +40,8 @@ COMMON_BYTES = 96 << 20
 CUT = 64
 #: Characters of texts handled together in a task, and words encoded in one.
 GROUP_CHARS, TASK_WORDS = 1_000_000, 20_000
+#: Texts, or words, that a task and its Python worker hold at once while words are counted and encoded.
+BATCH_ROWS = 1_024
 #: So many characters from a start on tell which lengths a piece there can have.
 HEAD = 4
 #: More places than the longest piece has characters.
@@ -258,9 +260,10 @@ def _speller(pieces: Pieces):
 def encode(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs`` (doc_id, text); ``with_text`` adds the ``text`` that the ids decode to."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.replace(F.col("text").cast("string"), F.lit(BLANK), F.lit(" ")), F.lit("")).alias("text"))
-    counts = settle(_count_words(docs, pieces))
-    tasks = counts.count() // TASK_WORDS + 1  # few bytes but much work: more tasks than their size suggests
-    words = settle(_with_bytes(encode_words(counts.withColumn("hash", F.xxhash64("word")).repartition(tasks, "hash"), pieces), pieces))
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        counts = settle(_count_words(docs, pieces))
+        tasks = counts.count() // TASK_WORDS + 1  # few bytes but much work: more tasks than their size suggests
+        words = settle(_with_bytes(encode_words(counts.withColumn("hash", F.xxhash64("word")).repartition(tasks, "hash"), pieces), pieces))
     common, others = _common(words)
 
     def spelled(batch: pa.RecordBatch | pa.Table, known: list[WordIds], split, spell) -> Iterator[pa.RecordBatch]:
