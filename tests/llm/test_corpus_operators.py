@@ -70,6 +70,17 @@ def test_token_files_hold_the_library_ids(spark):
     assert len(ids) == len(mask) == 64
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 20)
+    encoder, asked = token_files.WordEncoder(jobs._tokenizer("word_bpe_49k.json").read_text()), Counter()
+    find = encoder.words.find
+    monkeypatch.setattr(encoder.words, "find", lambda word: asked.update([word]) or find(word))
+    for i in range(50):
+        text = f"amber birch {'abcdefghij'[i // 10]}x{'abcdefghij'[i % 10]}"
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked["amber"] == asked["birch"] == 1 and len(encoder.words) <= 20
+
+
 def test_token_files_of_no_documents(spark):
     index = token_files.write_token_files(table(spark, []), new_run_dir(spark, "test"), jobs._tokenizer("word_bpe_49k.json").read_text(), 2)
     assert token_files.documents_in_files(index).collect() == []

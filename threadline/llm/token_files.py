@@ -19,7 +19,9 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,56 +36,79 @@ from threadline.runtime import materialize
 LENGTH = 2048
 #: Sequences in a batch, and ids after which a task begins another file.
 BATCH_ROWS, FILE_IDS = 64, 1 << 26
-#: Words and chunks whose ids a task remembers; beyond it forgets all and goes on.
+#: Words, and chunks, whose ids a Python worker remembers from one task to the next.
 REMEMBERED = 400_000
 
 INDEX = "part int, file string, doc_ids array<bigint>, n_tokens bigint"
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
-_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+_PLAIN = re.compile(r"[ \n!-~À-ÖØ-öø-ÿ]*")
+_SPLIT = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^ \na-zß-öø-ÿ0-9]+")
+
+
+class _Known(dict):
+    """Ids by word; those of a new word are found by ``find`` and kept while the word is in use."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.earlier = find, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.earlier.get(word)
+        found = self[word] = self.find(word) if found is None else found
+        return found
+
+    def forget(self) -> None:
+        """Once there are many words, let go of those not met since the last time."""
+        if len(self) > REMEMBERED // 2:
+            self.earlier = dict(self)
+            self.clear()
 
 
 class WordEncoder:
     """Encodes texts with a lower-casing word-end tokenizer, each distinct word once.
 
     Such a tokenizer drops white space, so a text's ids are those of its chunks between
-    blanks.  Chunks of ASCII and Latin-1 letters are split into words here and the words
-    given to the library's model; all others go through the library whole.
+    blanks.  Texts of ASCII and Latin-1 letters are split into words here and the words
+    given to the library's model.  So are the chunks of those letters in other texts; all
+    other chunks go through the library whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.special = [x["content"] for x in json.loads(definition)["added_tokens"]]
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {"": b""}
+        self.words, self.chunks = _Known(self._word), _Known(self._chunk)
 
     def _word(self, word: str) -> bytes:
         shown = word if word.isascii() else self.level.pre_tokenize_str(word)[0][0]
-        found = self.words[word] = np.array([x.id for x in self.tokenizer.model.tokenize(shown)], self.type).tobytes()
-        return found
+        return array(self.type.char, [x.id for x in self.model.tokenize(shown)]).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        return bool(_PLAIN.fullmatch(text)) and not any(x in text for x in self.special)
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, _SPLIT.findall(text.lower())))
 
     def _chunk(self, chunk: str) -> bytes:
-        if _PLAIN.fullmatch(chunk) and not any(x in chunk for x in self.special):
-            known = self.words.get
-            found = b"".join([known(w) or self._word(w) for w in _SPLIT.findall(chunk.lower())])
-        else:
-            found = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.type).tobytes()
-        self.chunks[chunk] = found
-        return found
+        if self._is_plain(chunk):
+            return self._plain(chunk)
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.type).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text."""
-        if len(self.chunks) > REMEMBERED:
-            self.chunks = {"": b""}
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        known = self.chunks.get
-        ids = []
-        for chunk in (text or "").replace("\n", " ").split(" "):
-            found = known(chunk)
-            ids.append(self._chunk(chunk) if found is None else found)
-        return np.frombuffer(b"".join(ids), self.type)
+        self.words.forget()
+        self.chunks.forget()
+        text = text or ""
+        if self._is_plain(text):
+            return np.frombuffer(self._plain(text), self.type)
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" "))), self.type)
+
+
+@lru_cache(1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return WordEncoder(definition)
 
 
 class _Writer:
@@ -131,7 +156,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     """Encode ``docs`` (doc_id, text) into files under ``folder``; returns the stored index of the files."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, done = WordEncoder(definition), None, []
+        encoder, out, done = _encoder(definition), None, []
         part = 0
         for batch in batches:
             for doc_id, text, part in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "part"))):
