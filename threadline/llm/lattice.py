@@ -3,8 +3,8 @@
 A text falls into pre-tokens, such as words with the blank before them, whose borders no
 piece crosses.  Every distinct pre-token of the corpus is encoded once: its substrings, none longer than the
 longest piece, are exploded and joined to the table of pieces; the matches are the edges of
-its lattice, gathered per pre-token, and a fold over them in order of their ends keeps the
-best score of every prefix (Viterbi).  A second fold walks back from the end.
+its lattice, gathered per pre-token.  In order of their ends, they give the
+best score of every prefix (Viterbi), for all pre-tokens of a batch at once; the ids are read back from the end.
 
 The encodings of the most common words, up to ``COMMON_BYTES``, go to all tasks, which then encode
 documents where they are.  If the corpus has more words than that, documents meet the rest of them in
@@ -27,8 +27,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadline.llm.pieces import BLANK, Pieces
@@ -44,11 +45,8 @@ GROUP_CHARS, TASK_WORDS = 1_000_000, 20_000
 BATCH_ROWS = 1_024
 #: So many characters from a start on tell which lengths a piece there can have.
 HEAD = 4
-#: More places than the longest piece has characters.
-REACH = 64
-#: Characters of a long word in a row, and ends folded before the state is cut back.
+#: Characters of a long word in a row.
 SPAN = 256
-_EDGE = "struct<end:int,size:int,id:int,score:double>"
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -102,8 +100,13 @@ def _splitter(pieces: Pieces):
     return split
 
 
-def _groups(texts: list[str | None], split) -> Iterator[tuple[pa.DictionaryArray, list[int]]]:
-    """The pre-tokens of some texts at a time, and how many each text has."""
+def _groups(texts: list[str | None], split) -> Iterator[tuple[list[str], np.ndarray, list[int]]]:
+    """The distinct pre-tokens of some texts at a time, the place there of each pre-token, and how many each text has."""
+
+    def group(words: list[str], counts: list[int]) -> tuple[list[str], np.ndarray, list[int]]:
+        place = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        return list(place), np.fromiter(map(place.__getitem__, words), np.int64, len(words)), counts
+
     words, counts, size = [], [], 0
     for text in texts:
         found = split(text)
@@ -111,10 +114,10 @@ def _groups(texts: list[str | None], split) -> Iterator[tuple[pa.DictionaryArray
         counts.append(len(found))
         size += len(text or "")
         if size >= GROUP_CHARS:
-            yield pa.array(words, pa.string()).dictionary_encode(), counts
+            yield group(words, counts)
             words, counts, size = [], [], 0
     if counts:
-        yield pa.array(words, pa.string()).dictionary_encode(), counts
+        yield group(words, counts)
 
 
 def piece_table(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -144,79 +147,80 @@ def _substrings(words: DataFrame, pieces: Pieces) -> DataFrame:
     return parts.filter("start + size - 1 <= n").withColumn("piece", F.substr("text", F.lit(1), "size"))
 
 
+def _best_paths(lengths: np.ndarray, word: np.ndarray, end: np.ndarray, size: np.ndarray, ids: np.ndarray, score: np.ndarray) -> pa.ListArray:
+    """The ids on the best path through the lattice of each word (Viterbi), all words side by side.
+
+    Edges have the place of their ``word``, their ``end`` and ``size`` in it, an id and a score.  Of equal paths, the one with the shorter last edge wins.
+    """
+    first = np.cumsum(lengths + 1) - lengths - 1  # where the places of a word begin
+    order = np.lexsort((size, word, end))
+    node, size, ids, score = (first[word] + end)[order], size[order], ids[order], score[order]
+    best = np.zeros(int((lengths + 1).sum()))
+    into = np.zeros(len(best), np.int64)  # the best edge into each place
+    heads = np.flatnonzero(np.diff(node, prepend=-1))
+    steps = np.append(np.flatnonzero(np.diff(end[order][heads], prepend=-1)), len(heads))
+    bounds = np.append(heads, len(node))
+    for low, high in zip(steps.tolist(), steps[1:].tolist()):  # one end after another
+        part = slice(bounds[low], bounds[high])
+        reached = score[part] + best[node[part] - size[part]]
+        at = heads[low:high] - bounds[low]
+        top = np.maximum.reduceat(reached, at)
+        winners = np.flatnonzero(reached == np.repeat(top, np.diff(bounds[low : high + 1])))
+        winners = winners[np.diff(node[part][winners], prepend=-1) != 0]
+        best[node[heads[low:high]]], into[node[heads[low:high]]] = top, winners + bounds[low]
+    at, rows, found = first + lengths, np.arange(len(lengths)), []
+    while len(rows):  # back from the ends
+        edge = into[at]
+        found.append((rows, ids[edge]))
+        at = at - size[edge]
+        left = at > first[rows]
+        at, rows = at[left], rows[left]
+    rows, values = (np.concatenate(x[::-1]) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+    ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(lengths))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[np.argsort(rows, kind="stable")], pa.int32()))
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``hash``, ``count``, length ``n`` and ``ids`` for every row of ``words`` (word, hash, count), which must be distinct.
 
-    A character that no piece covers has its negative code point for an id.
+    A character that no piece covers becomes the ids of its bytes.
     """
     table = F.broadcast(piece_table(words, pieces))  # the vocabulary of one model
     edges = _substrings(words, pieces).join(table, "piece", "left").filter("id is not null or size = 1")
     edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "size", F.coalesce("id", -F.ascii("piece")).alias("id"), F.coalesce("score", F.lit(pieces.unknown)).alias("score"))
-    lattice = edges.groupBy("hash", "count", "n").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-    none = f"cast(array() as array<{_EDGE}>)"
-
-    def extend(state: Column, edge: Column) -> Column:
-        """``best`` has the best edge into each earlier end, from ``base`` on, with the score up to there; ``last`` is that of the current end."""
-        best, last, before = state["best"], state["last"], edge["end"] - edge["size"]
-        next_end = last["end"] < edge["end"]
-        score = edge["score"] + F.when(before == last["end"], last["score"]).otherwise(F.get(best, before - state["base"])["score"])
-        new = F.struct(edge["end"].alias("end"), edge["size"].alias("size"), edge["id"].alias("id"), score.alias("score"))
-        return F.struct(
-            F.when(next_end, F.array_append(best, last)).otherwise(best).alias("best"),
-            F.when(next_end | (score > last["score"]), new).otherwise(last).alias("last"),
-            state["base"].alias("base"),
-        )
-
-    def extend_span(state: Column, edges: Column) -> Column:
-        """Fold a span of ends, then set aside what no later edge reaches: a fold copies its state at every step."""
-        folded = F.aggregate(edges, F.struct(*[state[c].alias(c) for c in ("best", "last", "base")]), extend)
-
-        def set_aside(s: Column) -> Column:
-            far = F.greatest(F.size(s["best"]) - REACH, F.lit(0))
-            return F.struct(
-                F.array_append(state["done"], F.slice(s["best"], 1, far)).alias("done"),
-                F.slice(s["best"], far + 1, F.lit(REACH)).alias("best"), s["last"].alias("last"), (s["base"] + far).alias("base"),
-            )
-
-        return F.get(F.transform(F.array(folded), set_aside), F.lit(0))
-
-    def back(state: Column, edge: Column) -> Column:
-        return F.when(edge["end"] == state["at"], F.struct((state["at"] - edge["size"]).alias("at"), F.array_append(state["ids"], edge["id"]).alias("ids"))).otherwise(state)
-
-    span_of = lambda end: F.floor((end - 1) / SPAN)
-    spans = F.transform(F.sequence(F.lit(0), span_of(F.col("n"))), lambda i: F.filter("edges", lambda e: span_of(e["end"]) == i))
-    spans = F.when(F.col("n") <= SPAN, F.array("edges")).otherwise(spans)
-    start = F.struct(F.expr(f"cast(array() as array<array<{_EDGE}>>)").alias("done"), F.expr(none).alias("best"), F.expr(f"cast(struct(0, 0, 0, 0d) as {_EDGE})").alias("last"), F.lit(0).alias("base"))
-    path = F.aggregate(spans, start, extend_span, lambda s: F.reverse(F.array_append(F.concat(F.flatten(s["done"]), s["best"]), s["last"])))
-    end = F.struct(F.col("n").alias("at"), F.expr("cast(array() as array<int>)").alias("ids"))
-    steps = F.slice("path", F.lit(1), F.col("n"))  # all but the start
-    return lattice.select("hash", "count", "n", path.alias("path")).select("hash", "count", "n", F.aggregate(steps, end, back, lambda s: F.reverse(s["ids"])).alias("ids"))
-
-
-def _count_words(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word`` and its ``count``, added up in each task before anything moves."""
+    lattice = edges.groupBy("hash", "count", "n").agg(F.collect_list(edge).alias("edges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = _splitter(pieces)
         for batch in batches:
-            for words, _ in _groups(batch["text"].to_pylist(), split):
-                yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, minlength=len(words.dictionary))})
+            edges = batch["edges"].flatten()
+            word = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["edges"]).to_numpy())
+            found = _best_paths(batch["n"].to_numpy().astype(np.int64), word, *(edges.field(c).to_numpy() for c in ("end", "size", "id", "score")))
+            yield pa.record_batch({"hash": batch["hash"], "count": batch["count"], "n": batch["n"], "ids": _with_bytes(found, pieces)})
 
-    return docs.select("text").mapInArrow(run, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    return lattice.mapInArrow(run, "hash bigint, count bigint, n int, ids array<int>")
 
 
-def _with_bytes(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``words`` with the ids of bytes in place of unknown characters."""
+def _with_bytes(found: pa.ListArray, pieces: Pieces) -> pa.ListArray:
+    """Lists of ids with those of bytes in place of unknown characters, which have their negative code point."""
+    unknown = found.flatten().to_numpy() < 0
+    if not unknown.any():
+        return found
+    ids = found.to_pylist()
+    for row in np.unique(np.repeat(np.arange(len(ids)), [len(x) for x in ids])[unknown]).tolist():
+        ids[row] = [b for i in ids[row] for b in ([i] if i >= 0 else [pieces.byte_ids[x] for x in chr(-i).encode()])]
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _count_words(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``word`` and its ``count``, added up in each task before anything moves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = _splitter(pieces)
         for batch in batches:
-            ids = batch["ids"].to_pylist()
-            for row in np.unique(np.repeat(np.arange(len(ids)), [len(x) for x in ids])[batch["ids"].flatten().to_numpy() < 0]).tolist():
-                ids[row] = [b for i in ids[row] for b in ([i] if i >= 0 else [pieces.byte_ids[x] for x in chr(-i).encode()])]
-            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.list_(pa.int32())))
+            for names, index, _ in _groups(batch["text"].to_pylist(), split):
+                yield pa.record_batch({"word": pa.array(names, pa.string()), "count": np.bincount(index, minlength=len(names))})
 
-    return words.mapInArrow(run, "hash bigint, count bigint, n int, ids array<int>")
+    return docs.select("text").mapInArrow(run, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _common(words: DataFrame) -> tuple[WordIds, DataFrame]:
@@ -263,13 +267,12 @@ def encode(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFram
     with rows_per_batch(docs.sparkSession, BATCH_ROWS):
         counts = settle(_count_words(docs, pieces))
         tasks = counts.count() // TASK_WORDS + 1  # few bytes but much work: more tasks than their size suggests
-        words = settle(_with_bytes(encode_words(counts.withColumn("hash", F.xxhash64("word")).repartition(tasks, "hash"), pieces), pieces))
+        words = settle(encode_words(counts.withColumn("hash", F.xxhash64("word")).repartition(tasks, "hash"), pieces))
     common, others = _common(words)
 
     def spelled(batch: pa.RecordBatch | pa.Table, known: list[WordIds], split, spell) -> Iterator[pa.RecordBatch]:
         row = 0
-        for found, counts in _groups(batch["text"].to_pylist(), split):
-            names, index = found.dictionary.to_pylist(), found.indices.to_numpy()
+        for names, index, counts in _groups(batch["text"].to_pylist(), split):
             ids, start, size = [], np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
             for part in known:  # the ids of the distinct words, one after another
                 place = part.places(names)
@@ -306,12 +309,11 @@ def encode(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFram
         split = _splitter(pieces)
         for batch in batches:
             row = 0
-            for found, counts in _groups(batch["text"].to_pylist(), split):
-                names = found.dictionary.to_pylist()
+            for names, index, counts in _groups(batch["text"].to_pylist(), split):
                 rare, hashes = common.places(names) < 0, _hashes(names)
-                at = np.flatnonzero(rare[found.indices.to_numpy()]) if len(found) else np.zeros(0, np.int64)
+                at = np.flatnonzero(rare[index])
                 rows = np.repeat(np.arange(row, row + len(counts)), counts)[at]
-                yield pa.record_batch({"block": batch["block"].take(pa.array(rows)), "hash": hashes[found.indices.to_numpy()[at]]})
+                yield pa.record_batch({"block": batch["block"].take(pa.array(rows)), "hash": hashes[index[at]]})
                 row += len(counts)
 
     def join(texts: pa.Table, rare: pa.Table) -> pa.Table:
