@@ -35,6 +35,8 @@ EDITS = 0.2
 LEAST_WORDS = 5
 #: Walks, every second one backwards, draws from each, and places in a draw.
 WALKS, DRAWS, PLACES = 6, 12, 3
+#: Words of windows embedded at once; longer windows are embedded fewer at a time, so that a task's memory stays the same.
+WINDOW_WORDS = 1 << 20
 #: Benchmark text searched for in one pass over the documents; a larger benchmark takes more passes.
 PASS_BYTES = 64 << 20
 
@@ -138,7 +140,8 @@ class Searcher:
         found = []
         for back in (0, 1):  # windows from each place, and up to each place
             places = np.flatnonzero(held[back] >= max(1, group.least_pairs))
-            for at in (places[i : i + 65536] for i in range(0, len(places), 65536)):
+            at_once = max(1, WINDOW_WORDS // group.steps)
+            for at in (places[i : i + at_once] for i in range(0, len(places), at_once)):
                 for walk in range(back, WALKS, 2):
                     view = _view(words, begins[at] if back else at, at + 1 if back else stops[at], walk)
                     for draw, row in enumerate(_keys(embed(*view, group.steps, walk), walk)):
